@@ -12,8 +12,8 @@ from txlens.schemas import LEDGER_ACCOUNTS, LEDGER_TRANSFERS
 
 NOT_AVAILABLE = "N/A"
 
-# Column defaults of the ledger schema, used when an inserted batch omits a column.
-ACCOUNT_DEFAULTS = {"status": F.lit("Ativo"), "balance": F.lit("0.00").cast("decimal(10,2)")}
+# Column defaults of the ledger accounts schema, used when an inserted batch omits a column.
+ACCOUNT_DEFAULTS = {"status": "Ativo", "balance": "0.00"}
 
 
 def customer_statement(customers: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def apply_defaults(batch: DataFrame, schema, defaults: dict[str, Column]) -> Dat
 
 def apply_account_defaults(batch: DataFrame) -> DataFrame:
     """Ledger accounts with omitted status and balance filled as 'Ativo' and 0.00."""
-    return apply_defaults(batch, LEDGER_ACCOUNTS, ACCOUNT_DEFAULTS)
+    return apply_defaults(batch, LEDGER_ACCOUNTS, {k: F.lit(v) for k, v in ACCOUNT_DEFAULTS.items()})
 
 
 def apply_transfer_defaults(batch: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
