@@ -326,3 +326,52 @@ def account_risk_summary(flags: DataFrame, accounts: DataFrame) -> DataFrame:
           ("tx_count", "suspicious", "card_test", "high_value", "off_hours", "bursts", "short_intervals")],
         F.coalesce("_neg", F.lit(False)).alias("negative_balance"),
     )
+
+
+def rule_precision(flags: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: distinct transaction ids flagged, those with a label, those confirmed, and precision.
+
+    ``labels`` holds (transaction_id, is_fraud), one row per id.  'any'
+    counts ids flagged by at least one rule.  Precision is confirmed /
+    with_outcome, null when no flagged id has a label.
+    """
+    rules = {
+        SUSPICIOUS: F.col("label") == SUSPICIOUS,
+        CARD_TEST: F.col("label") == CARD_TEST,
+        HIGH_VALUE: F.col("label") == HIGH_VALUE,
+        "off_hours": F.col("off_hours"),
+        "burst": F.col("burst"),
+        "short_interval": F.col("short_interval"),
+    }
+    any_rule = None
+    for cond in rules.values():
+        c = F.coalesce(cond, F.lit(False))
+        any_rule = c if any_rule is None else (any_rule | c)
+    rules["any"] = any_rule
+    per_id = flags.groupBy("transaction_id").agg(
+        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"r{i}") for i, cond in enumerate(rules.values())]
+    )
+    joined = per_id.join(labels, "transaction_id", "left")
+    stacked = joined.select(
+        "transaction_id",
+        "is_fraud",
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("hit")) for i, name in enumerate(rules)])
+        ).alias("r"),
+    ).filter(F.col("r.hit") == 1)
+    # One row per (rule, transaction id) after the per-id aggregate, so plain counts are distinct counts.
+    agg = stacked.groupBy(F.col("r.rule").alias("rule")).agg(
+        F.count(F.lit(1)).alias("flagged"),
+        F.count_if(F.col("is_fraud").isNotNull()).alias("with_outcome"),
+        F.count_if(F.col("is_fraud") == 1).alias("confirmed"),
+    )
+    names = flags.sparkSession.createDataFrame([(n,) for n in rules], "rule string")
+    return names.join(agg, "rule", "left").select(
+        "rule",
+        F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged"),
+        F.coalesce("with_outcome", F.lit(0)).cast("long").alias("with_outcome"),
+        F.coalesce("confirmed", F.lit(0)).cast("long").alias("confirmed"),
+        F.try_divide(F.col("confirmed").cast("double"), F.when(F.col("with_outcome") > 0, F.col("with_outcome").cast("double"))).alias(
+            "precision"
+        ),
+    )

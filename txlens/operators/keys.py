@@ -2,9 +2,10 @@
 
 A global ``row_number()`` would pull every row into one task and
 ``monotonically_increasing_id()`` depends on the physical layout.  Instead
-the rows are range-partitioned on the ordering columns and checkpointed (so
-the sampled range bounds stay fixed if a task is retried), numbered inside
+the rows are range-partitioned on the ordering columns, numbered inside
 each partition, and shifted by the row counts of the partitions before it.
+Numbering and counting read one shared range exchange, so they agree on
+the partition bounds, and a retried task rebuilds the same partition.
 The offsets table has one row per partition, so broadcasting it is safe.
 The result equals a global ``row_number()`` over the same order, whatever
 the partition count.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.session import checkpoint_dir, shuffle_partitions
+from txlens.session import shuffle_partitions
 
 
 def assign_surrogate_keys(
@@ -31,14 +32,10 @@ def assign_surrogate_keys(
     deterministic.  ``start_col`` names a column holding the first id to use
     (for appending after existing ids); it must be constant.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = shuffle_partitions(spark)
-    ranged = (
-        df.repartitionByRange(parts, *order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    parts = shuffle_partitions(df.sparkSession)
+    # One range exchange feeds both the numbering and the partition sizes
+    # (Spark reuses it within the plan), so both see the same partitions.
+    ranged = df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))
     )

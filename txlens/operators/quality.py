@@ -70,9 +70,23 @@ def drop_negative_amounts(feed: DataFrame, amount: str = AMOUNT) -> DataFrame:
     return feed.filter(is_readable_non_negative(amount))
 
 
+def is_complete(fields=FEED_FIELDS):
+    """True when none of ``fields`` is missing.
+
+    Written as a conjunction of ``isNotNull`` tests rather than
+    ``dropna``: each conjunct is a separate constraint for the optimizer,
+    whereas one predicate over 16 aliased expressions makes constraint
+    propagation enumerate their combinations and plan for seconds.
+    """
+    cond = F.lit(True)
+    for f in fields:
+        cond = cond & F.col(f).isNotNull()
+    return cond
+
+
 def drop_incomplete_rows(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
     """Drop rows missing any of ``fields``, even ones no later step uses."""
-    return feed.dropna(how="any", subset=list(fields))
+    return feed.filter(is_complete(fields))
 
 
 def drop_duplicate_rows(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
@@ -95,7 +109,7 @@ def rejected_rows(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) ->
     Rejected ``rows`` plus bronze rows equal the feed's rows.
     """
     amount_ok = is_readable_non_negative(amount)
-    complete = sum((F.col(f).isNull().cast("int") for f in fields), F.lit(0)) == 0
+    complete = is_complete(fields)
     flagged = feed.withColumn(
         "reason",
         F.when(~amount_ok, F.lit("negative_or_unreadable_amount")).when(~complete, F.lit("incomplete")),

@@ -182,10 +182,15 @@ def late_arrival_profile(feed: DataFrame) -> DataFrame:
 def device_sharing_accounts(bronze: DataFrame) -> DataFrame:
     """Devices used by two or more accounts, with accounts, rows and first and last event time."""
     event = read_wallclock("transaction_date")
-    per_device = bronze.groupBy("device_id").agg(
-        F.count_distinct("account_id").alias("accounts"),
-        F.count(F.lit(1)).alias("tx_rows"),
-        F.min(event).alias("first_seen"),
-        F.max(event).alias("last_seen"),
+    # Two explicit levels: (device, account) first, so a device used on a
+    # third of all rows is already reduced to one row per account per task.
+    per_pair = bronze.groupBy("device_id", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(event).alias("first"), F.max(event).alias("last")
+    )
+    per_device = per_pair.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("n").alias("tx_rows"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
     )
     return per_device.filter(F.col("accounts") >= 2)

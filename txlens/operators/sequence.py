@@ -5,9 +5,11 @@ that came just before it on the same account.  ``Window.partitionBy(key)``
 would sort a whole account inside one task, and one account may hold a
 third of all rows.  ``with_previous_rows`` instead:
 
-1. range-partitions the rows on (key, order...) and sorts each partition, so
-   a hot key is spread over many partitions in global order, and
-   checkpoints the result so partition contents stay fixed on a retry;
+1. range-partitions the rows on (key, order..., every other column) and
+   sorts each partition, so a hot key is spread over many partitions in
+   one total order; both passes below read that single exchange (Spark
+   reuses it within the plan), so they see the same partition contents,
+   and a retried task rebuilds them identically;
 2. attaches the previous ``depth`` rows to every row inside its partition
    in one streaming pass (Arrow batches through ``mapInPandas``);
 3. recomputes the first ``depth`` rows of every partition, whose
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.session import checkpoint_dir, shuffle_partitions
+from txlens.session import shuffle_partitions
 
 _POS_BITS = 33  # monotonically_increasing_id() = partition index << 33 | position
 
@@ -98,15 +100,12 @@ def with_previous_rows(
     ``prev{k}_exists`` false when there is no such row.  Rows tied on
     (key, order) are taken in an arbitrary but fixed order.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    parts = shuffle_partitions(spark)
-    sort_cols = [key, *order]
-    ranged = (
-        df.repartitionByRange(parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .checkpoint(eager=True)
-    )
+    parts = shuffle_partitions(df.sparkSession)
+    # Every column takes part in the order, so rows tied on (key, order)
+    # still sort the same way in every pass; fully equal rows are
+    # interchangeable.
+    sort_cols = [key, *order, *[c for c in df.columns if c != key and c not in order]]
+    ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     mono = F.monotonically_increasing_id()
     placed = ranged.withColumn("_rid", mono).withColumns(
         {

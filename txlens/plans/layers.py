@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlens.operators import bronze as bronze_ops
 from txlens.operators import silver as silver_ops
+from txlens.session import materialize
 from txlens.sources.feed import raw_feed
-from txlens.sources.tables import FEED, read_table
+from txlens.sources.tables import FEED, read_table, spread_small_input
 
 
 @dataclass
@@ -29,11 +30,17 @@ class FeedLayers:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> "FeedLayers":
-        return cls(raw_feed(read_table(spark, folder, FEED)), loaded_at)
+        return cls(raw_feed(spread_small_input(read_table(spark, folder, FEED))), loaded_at)
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return bronze_ops.bronze_transactions(self.feed, self.loaded_at)
+        """Bronze, written once as Parquet in the checkpoint folder.
+
+        Every silver table reads bronze; storing it runs the cleaning
+        shuffle once instead of once per reader and hands the optimizer a
+        short plan instead of the raw feed's long expression chain.
+        """
+        return materialize(bronze_ops.bronze_transactions(self.feed, self.loaded_at), "bronze")
 
     @cached_property
     def typed(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on.  Wall-clock times are stored without a
 # zone, so the session zone only matters for load stamps; UTC keeps them
@@ -51,3 +51,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return the stored table.
+
+    This cuts lineage like ``checkpoint()`` but costs one pass instead of
+    two, and later readers get column pruning and filter pushdown.  Each
+    call writes a new folder, so concurrent jobs never overwrite each other.
+    """
+    import uuid
+
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/txlens-tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
