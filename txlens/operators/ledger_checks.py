@@ -9,6 +9,7 @@ customer also rejects its accounts and their transfers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -162,14 +163,24 @@ def _reference_check(df: DataFrame, column: str, parent_keys: DataFrame) -> Data
     ).drop("_pk", "_found")
 
 
-def load_ledger(customers: DataFrame, accounts: DataFrame, transfers: DataFrame) -> LedgerLoad:
+def load_ledger(
+    customers: DataFrame,
+    accounts: DataFrame,
+    transfers: DataFrame,
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> LedgerLoad:
     """Check the three ledger tables and keep the rows passing every rule.
 
     Exact repeated rows collapse to one first.  A row is rejected when its
     key is null or shared by a different row, a required column is null,
     a text is too long, its tax id is shared (all holders), or a reference
     names no accepted parent.  Every rejected row carries its first reason.
+
+    ``store`` (for example a write to the warehouse) receives each table's
+    checked rows, parents first, and returns the stored copy; children are
+    then checked against the stored parents, so no check runs twice.
     """
+    keep = store or (lambda df, _name: df)
     c = _own_checks(customers.distinct(), CUSTOMERS)
     shared_tax = check_tax_id_unique(customers).select("tax_id", F.lit(True).alias("_shared"))
     c = (
@@ -178,15 +189,18 @@ def load_ledger(customers: DataFrame, accounts: DataFrame, transfers: DataFrame)
         .drop("_shared")
         .select(*customers.columns, "reason")
     )
+    c = keep(c, CUSTOMERS)
     good_c = c.filter(F.col("reason").isNull()).drop("reason")
 
     a = _own_checks(accounts.distinct(), ACCOUNTS)
     a = _reference_check(a, "customer_id", good_c.select("customer_id")).select(*accounts.columns, "reason")
+    a = keep(a, ACCOUNTS)
     good_a = a.filter(F.col("reason").isNull()).drop("reason")
 
     t = _own_checks(transfers.distinct(), TRANSFERS)
     t = _reference_check(t, "from_account_id", good_a.select("account_id"))
     t = _reference_check(t, "to_account_id", good_a.select("account_id")).select(*transfers.columns, "reason")
+    t = keep(t, TRANSFERS)
     good_t = t.filter(F.col("reason").isNull()).drop("reason")
 
     return LedgerLoad(

@@ -128,3 +128,66 @@ def rejected_rows(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) ->
         .withColumn("reason", F.lit("duplicate"))
     )
     return dropped_early.unionByName(dups)
+
+
+# Cleaning stages in the order records pass them.
+STAGES = ("read", "amount", "complete", "distinct", "silver")
+
+
+def layer_reconciliation(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
+    """Rows kept and dropped at each cleaning stage and in silver, with the typed amount total.
+
+    One shuffle groups identical records; whether a record passes the
+    amount and completeness rules is the same for all its copies, so every
+    stage's figures are sums over those groups.  Silver counts the distinct
+    typed transactions built from the surviving records.
+    """
+    from txlens.functions.parse import read_decimal
+    from txlens.operators.silver import typed_transactions
+
+    typed_amount = read_decimal(amount, 10, 2)
+    groups = feed.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+    ok = is_readable_non_negative(amount)
+    kept = ok & is_complete(fields)
+    money = typed_amount * F.col("_n")
+
+    def stage(name: str, cond, rows, total) -> DataFrame:
+        return groups.filter(cond).agg(
+            F.lit(name).alias("stage"),
+            F.coalesce(rows, F.lit(0)).cast("long").alias("rows_out"),
+            total.cast("decimal(20,2)").alias("total_amount"),
+        )
+
+    frames = [
+        stage("read", F.lit(True), F.sum("_n"), F.sum(money)),
+        stage("amount", ok, F.sum("_n"), F.sum(money)),
+        stage("complete", kept, F.sum("_n"), F.sum(money)),
+        stage("distinct", kept, F.count(F.lit(1)), F.sum(typed_amount)),
+    ]
+    silver_rows = typed_transactions(groups.filter(kept)).distinct()
+    frames.append(
+        silver_rows.agg(
+            F.lit("silver").alias("stage"),
+            F.count(F.lit(1)).cast("long").alias("rows_out"),
+            F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+        )
+    )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    order = F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage"))
+    # Five rows: the previous stage's output is this stage's input.
+    from pyspark.sql import Window
+
+    prev = F.lag("rows_out").over(Window.orderBy(order))
+    return (
+        out.withColumn("rows_in", F.coalesce(prev, F.col("rows_out")))
+        .select(
+            "stage",
+            F.col("rows_in").cast("long"),
+            "rows_out",
+            (F.col("rows_in") - F.col("rows_out")).cast("long").alias("dropped"),
+            "total_amount",
+        )
+        .orderBy(order)
+    )

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from txlens.operators import fraud, graph, integrity, ledger, ledger_checks, learning, quality, reports, sketches
 from txlens.operators.bronze import stage_bronze as stage_bronze_op
+from txlens.plans import jobs
+from txlens.plans.catalog import Warehouse
 from txlens.plans.layers import FeedLayers
+from txlens.session import checkpoint_dir
 from txlens.schemas import FEED_FIELDS
 from txlens.sources import tables
 from txlens.sources.feed import raw_feed
@@ -28,6 +31,18 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return raw_feed(tables.read_table(spark, folder, tables.FEED))
 
 
+def default_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of a table folder: a fixed place under the shared checkpoint folder.
+
+    The same input folder always maps to the same warehouse, so rerunning a
+    job replaces its tables instead of adding new ones.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(f"{checkpoint_dir(spark).rstrip('/')}/txlens-warehouse/{tag}")
+
+
 def _ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         tables.read_table(spark, folder, tables.LEDGER_CUSTOMERS),
@@ -321,8 +336,8 @@ def check_ledger_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ledger_with_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted and rejected distinct rows per ledger table after every check."""
-    return ledger_checks.load_ledger(*_ledger(spark, folder)).summary()
+    """Checked ledger load: accepted rows written as the ledger, rejected rows with reasons; counts per table."""
+    return jobs.load_ledger(*_ledger(spark, folder), default_warehouse(spark, folder))
 
 
 # ---------------------------------------------------------------- graphs, sketches, learning
@@ -370,3 +385,36 @@ def account_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark, folder)
     flags = fraud.transaction_risk_flags(layers.transactions, layers.accounts)
     return learning.account_behaviour_clusters(learning.behaviour_features(layers.transactions, flags))
+
+
+# ---------------------------------------------------------------- layer-writing jobs
+
+
+def ingest_feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed to bronze: quality report, rejected records and the bronze table, replaced."""
+    return jobs.ingest_feed_to_bronze(_feed(spark, folder), default_warehouse(spark, folder))
+
+
+def build_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze to silver with validation findings set aside; returns the silver transactions."""
+    warehouse = default_warehouse(spark, folder)
+    jobs.ingest_feed_to_bronze(_feed(spark, folder), warehouse)
+    return jobs.build_silver_layer(spark, warehouse, quarantine=True)
+
+
+def publish_gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver snapshot into the gold star schema; returns the fact table."""
+    warehouse = default_warehouse(spark, folder)
+    jobs.ingest_feed_to_bronze(_feed(spark, folder), warehouse)
+    jobs.build_silver_layer(spark, warehouse, quarantine=True)
+    return jobs.publish_gold_star_schema(spark, warehouse)
+
+
+def run_feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from raw feed to gold, with report views published; row count per table."""
+    return jobs.run_feed_to_gold(_feed(spark, folder), default_warehouse(spark, folder))
+
+
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept and dropped at each cleaning stage and in silver."""
+    return quality.layer_reconciliation(_feed(spark, folder))
