@@ -14,8 +14,8 @@ from txlens.functions.parse import read_decimal, read_wallclock, read_whole
 from txlens.operators.keys import assign_surrogate_keys
 
 
-def typed_transactions(bronze: DataFrame) -> DataFrame:
-    """Bronze records typed into the eight transaction columns, before removing copies."""
+def typed_transactions(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze records typed into the eight transaction columns (plus ``keep``), before removing copies."""
     return bronze.select(
         F.col("transaction_id"),
         F.col("account_id"),
@@ -25,6 +25,7 @@ def typed_transactions(bronze: DataFrame) -> DataFrame:
         read_wallclock("transaction_date").alias("ts"),
         read_whole("transaction_duration", low=0).alias("duration"),
         F.col("channel"),
+        *keep,
     )
 
 
