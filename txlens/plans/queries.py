@@ -9,6 +9,8 @@ scheduler or a notebook calls; the operators they compose live in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -418,3 +420,11 @@ def run_feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept and dropped at each cleaning stage and in silver."""
     return quality.layer_reconciliation(_feed(spark, folder))
+
+
+def incremental_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries loaded batch by batch into bronze and silver; the final silver transactions."""
+    from txlens.plans.incremental import incremental_feed_upsert as upsert
+
+    root = default_warehouse(spark, folder).root
+    return upsert(tables.read_table(spark, folder, tables.FEED), f"{root}/incremental-{uuid.uuid4().hex}")
