@@ -127,3 +127,15 @@ def test_behaviour_clusters_cover_every_account(spark, sf001):
     clusters = queries.account_behaviour_clusters(spark, sf001)
     accounts = FeedLayers.from_folder(spark, sf001).transactions.select("account_id").distinct()
     assert clusters.count() == accounts.count()
+
+
+def test_fraud_model_beats_the_holdout_bar(spark, sf001):
+    from txlens.operators import fraud, learning
+    from txlens.sources.tables import CASE_OUTCOMES, read_table
+
+    layers = FeedLayers.from_folder(spark, sf001)
+    flags = fraud.transaction_risk_flags(layers.transactions, layers.accounts)
+    features = learning.transaction_features(flags, layers.transactions, layers.accounts)
+    labels = learning.case_labels(read_table(spark, sf001, CASE_OUTCOMES))
+    model = learning.train_fraud_model(features, labels)
+    assert model.holdout_auc is not None and model.holdout_auc >= 0.75

@@ -33,7 +33,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return raw_feed(tables.read_table(spark, folder, tables.FEED))
 
 
-def default_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def default_warehouse(spark: SparkSession, table_folder: str) -> Warehouse:
     """The warehouse of a table folder: a fixed place under the shared checkpoint folder.
 
     The same input folder always maps to the same warehouse, so rerunning a
@@ -41,7 +41,7 @@ def default_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """
     import hashlib
 
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(table_folder.rstrip("/").encode()).hexdigest()[:12]
     return Warehouse(f"{checkpoint_dir(spark).rstrip('/')}/txlens-warehouse/{tag}")
 
 
@@ -379,6 +379,11 @@ def fraud_outcome_classifier(spark: SparkSession, folder: str) -> DataFrame:
     features = learning.transaction_features(flags, layers.transactions, layers.accounts)
     labels = learning.case_labels(tables.read_table(spark, folder, tables.CASE_OUTCOMES))
     model = learning.train_fraud_model(features, labels)
+    # Keep the model for later scoring and record its hold-out quality beside it.
+    warehouse = default_warehouse(spark, folder)
+    model.model.write().overwrite().save(warehouse.path("models", "fraud_outcome_classifier"))
+    metrics = spark.createDataFrame([(model.holdout_auc,)], "holdout_auc double")
+    warehouse.write(metrics, "models", "fraud_outcome_classifier_metrics")
     return model.score(features)
 
 
