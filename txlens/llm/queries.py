@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import fingerprints, mixing, sharding
+from txlens.llm import fingerprints, license_scan, mixing, packing, sharding, vector_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +64,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "home_shard",
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(_documents(spark, folder)).drop("blocks")
+
+
+def read_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """The definition of a tokenizer in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens, each with the corpus's mixture of sources."""
+    pieces = packing.pack_documents(_documents(spark, folder), read_tokenizer(), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest whole-number inner product for every fiftieth vector."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vector_search.whole_number_vectors(table, "vec_id", "embedding")
+    return vector_search.top_k_inner_product(vectors.filter(F.col("id") % 50 == 0), vectors, k=5)
