@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import fingerprints, license_scan, mixing, packing, sharding, vector_search
+from txlens.llm import fingerprints, license_scan, line_dedup, mixing, packing, quality, sharding, vector_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +89,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.read.parquet(f"{folder}/embeddings.parquet")
     vectors = vector_search.whole_number_vectors(table, "vec_id", "embedding")
     return vector_search.top_k_inner_product(vectors.filter(F.col("id") % 50 == 0), vectors, k=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every document by a classifier co-trained on the labelled ones, and whether it is worth keeping."""
+    docs = _documents(spark, folder)
+    model = quality.fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.score_quality(docs.select("doc_id", "text", "source", "lang"), model).drop("text", "source", "lang")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 50 words or more, in whole lines, that an earlier document has."""
+    return line_dedup.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
