@@ -106,12 +106,14 @@ class QualityModel:
 
 
 def co_train(
-    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, most_words: int = 2048
+    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, most_words: int = 1024, least_z: float = 4.5
 ) -> QualityModel:
     """Fit both views from labelled (0 or 1) and unlabelled (-1) documents.
 
-    ``words`` are the word slots of each document.  Every fourth labelled
-    document only calibrates.
+    ``words`` are the word slots of each document.  The text view uses words
+    whose share differs between both kinds of documents by ``least_z``
+    standard errors, more than chance gives among all slots.  Every fourth
+    labelled document only calibrates.
     """
     labelled = np.flatnonzero(label >= 0)
     calibrate = labelled[::4]
@@ -124,7 +126,9 @@ def co_train(
     share = (counts.sum(axis=0) + 0.5) / (n.sum() + 1)
     z = np.abs(counts[1] / n[1] - counts[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
     z[counts.sum(axis=0) < 4] = 0
-    chosen = np.sort(np.argsort(-z)[:most_words])
+    chosen = np.argsort(-z)[:most_words]
+    chosen = np.sort(chosen[(z[chosen] >= least_z) | (np.arange(len(chosen)) == 0)])
+    most_words = len(chosen)
     said = np.zeros((len(words), most_words + 1), dtype=np.float32)
     for i, slots in enumerate(words):
         at = np.searchsorted(chosen, slots)
@@ -135,7 +139,7 @@ def co_train(
     taught = {view: (learn, label[learn].astype(np.float32)) for view in ("text", "page")}
     weights = {}
     for turn in range(rounds + 1):
-        for view, x, ridge in (("text", said, 2.0), ("page", page, 0.5)):
+        for view, x, ridge in (("text", said, 0.3), ("page", page, 0.5)):
             rows, y = taught[view]
             # Labels given by people count more than those of the other view.
             trust = np.where(label[rows] >= 0, 1.0, 0.3).astype(np.float32)
@@ -158,7 +162,7 @@ def co_train(
     return QualityModel(every_word, float(weights["text"][-1]), weights["page"].astype(np.float64), combine.astype(np.float64))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_unlabelled: int = 4000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_unlabelled: int = 5_000) -> QualityModel:
     """Co-train on at most ``most_labelled`` labelled and ``most_unlabelled`` other documents, chosen by a hash of their id.
 
     ``labels`` has doc_id, quality and toxic; a document is worth keeping if
