@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import fingerprints, license_scan, line_dedup, mixing, packing, quality, sharding, vector_search
+from txlens.llm import fingerprints, license_scan, line_dedup, mixing, ngram_join, packing, quality, sharding, vector_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +101,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without passages of 50 words or more, in whole lines, that an earlier document has."""
     return line_dedup.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their four-word shingles."""
+    return ngram_join.near_duplicate_components(_documents(spark, folder), n_words=4, percent=85)

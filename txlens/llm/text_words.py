@@ -132,7 +132,7 @@ def shingle_hashes(words: Words, size: int) -> list[np.ndarray]:
         if b - a >= size:
             out.append(np.unique(grams[a : b - size + 1]))
         elif b > a:
-            short = sum((int(x) * int(f) for x, f in zip(h[a:b], factors, strict=False)), (b - a) << 32)
+            short = sum((int(x) * int(f) for x, f in zip(h[a:b], factors, strict=False)), int(b - a) << 32)
             out.append(mix64(np.array([int(short) & ((1 << 64) - 1)], dtype=np.uint64)))
         else:
             out.append(grams[:0])
