@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm import fingerprints, license_scan, line_dedup, mixing, ngram_join, packing, quality, sharding, vector_search
+from txlens.llm import personal_data as pii
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +107,15 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 85% of their four-word shingles."""
     return ngram_join.near_duplicate_components(_documents(spark, folder), n_words=4, percent=85)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of e-mail addresses, IP addresses, card and phone numbers in every document."""
+    tagger = pii.train_tagger(pii.labelled_examples(4000))
+    found = pii.find_personal_data(_documents(spark, folder), tagger)
+
+    def joined(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
