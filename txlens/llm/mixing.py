@@ -92,7 +92,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     max_repeats: int = 3,
     block_words: int = 16,
-    shard_rows: int = 20_000,
+    shard_rows: int = 2_000,
     seed: int = 17,
 ) -> DataFrame:
     """Add to every document what the mix takes of it.
