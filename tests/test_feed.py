@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from txlens.functions.parse import is_negative_amount, is_readable_non_negative
 from txlens.operators import bronze, quality
 from txlens.plans import queries
 from txlens.schemas import FEED_FIELDS, FEED_HEADERS
@@ -72,3 +73,23 @@ def test_stage_bronze_shares_one_load_time(spark, sf001):
     staged = queries.stage_bronze(spark, sf001)
     assert staged.select("loaded_at").distinct().count() == 1
     assert staged.count() == read_table(spark, sf001, FEED).count()
+
+
+def test_csv_ignores_any_number_of_other_columns(spark):
+    # Two made-up files, one with a single extra column and one wider than the export by twenty.
+    folder = tempfile.mkdtemp(prefix="txlens-csv-")
+    record = [f"v_{f}" for f in FEED_FIELDS]
+    _write_csv(folder, "one.csv", [*FEED_HEADERS, "Notes"], [[*record, "call back"]])
+    _write_csv(folder, "wide.csv", [*[f"Extra {i}" for i in range(20)], *FEED_HEADERS], [["x"] * 20 + record])
+    rows = read_feed_csv(spark, folder).collect()
+    assert sorted(r.source_file for r in rows) == ["one.csv", "wide.csv"]
+    assert all([r[f] for f in FEED_FIELDS] == record for r in rows)
+
+
+def test_amount_signs_have_no_size_limit(spark):
+    texts = ["1e30", "-1e30", "-0.00000000001", "-0.00", " 12.5 ", "+3", ".5", "-.5", "1,5", "abc", "", None, "1" * 60]
+    df = spark.createDataFrame([(t,) for t in texts], "a string")
+    got = [tuple(r) for r in df.select(is_negative_amount("a"), is_readable_non_negative("a")).collect()]
+    below = {"-1e30", "-0.00000000001", "-.5"}
+    readable = {"1e30", "-0.00", " 12.5 ", "+3", ".5", "1" * 60}
+    assert got == [(t in below, t in readable) for t in texts]

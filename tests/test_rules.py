@@ -208,27 +208,28 @@ def test_weekday_profile_has_seven_rows(spark):
     assert [r.weekday for r in rows] == list(range(7)) and rows[0].percentage == "100.00%"
 
 
-def test_customer_statement_on_seed(spark):
-    # Seed rows shaped like a tiny ledger, made up for the test.
+def test_customer_statement_keeps_customers_without_transfers(spark):
+    # A tiny ledger, made up for the test: one busy account, one owner without transfers, one without accounts.
     customers = spark.createDataFrame(
-        [(1, "A", "001", dt.date(1990, 1, 1)), (2, "B", "002", dt.date(1991, 1, 1)), (3, "C", "003", dt.date(1992, 1, 1))],
+        [(11, "Iva", "71", dt.date(1984, 7, 9)), (12, "Tom", "72", dt.date(2001, 2, 3)), (13, "Uma", "73", None)],
         "customer_id long, name string, tax_id string, birth_date date",
     )
     accounts = spark.createDataFrame(
-        [(1, "Ativo", D("1500.00"), "corrente", dt.date(2022, 3, 30), 1), (2, "Ativo", D("3000.00"), "corrente", dt.date(2020, 4, 30), 2)],
+        [(501, "Ativo", D("72.10"), "poupanca", dt.date(2019, 8, 14), 11), (502, "Inativo", D("0.35"), "corrente", None, 12)],
         "account_id long, status string, balance decimal(10,2), account_type string, opened_on date, customer_id long",
     )
     transfers = spark.createDataFrame(
-        [(1, ts("2025-01-01 00:30:00"), D("500.00"), "PIX", 2, "Aprovada", "Lanche", 1),
-         (2, ts("2026-05-28 22:15:00"), D("1000.00"), "TED", 1, "Aprovada", "Divida", 2)],
+        [(90, ts("2023-03-12 02:30:00"), D("18.75"), "Boleto", 502, "Pendente", "aluguel", 501),
+         (91, ts("2023-03-14 11:05:09"), D("6.20"), "DOC", 777, "Recusada", None, 501)],
         "transfer_id long, ts timestamp_ntz, amount decimal(10,2), transfer_type string, to_account_id long, "
         "status string, description string, from_account_id long",
     )
     rows = [tuple(r) for r in ledger.customer_statement(customers, accounts, transfers).collect()]
-    assert rows == [("B", "corrente", "2026-05-28 22:15:00", D("1000.00"), "Aprovada"),
-                    ("A", "corrente", "2025-01-01 00:30:00", D("500.00"), "Aprovada"),
-                    ("C", "N/A", "N/A", D("0.00"), "N/A")]
-    assert ledger.transfer_hours_audit(transfers).count() == 2
+    assert rows[:2] == [("Iva", "poupanca", "2023-03-14 11:05:09", D("6.20"), "Recusada"),
+                        ("Iva", "poupanca", "2023-03-12 02:30:00", D("18.75"), "Pendente")]
+    assert sorted(rows[2:]) == [("Tom", "corrente", "N/A", D("0.00"), "N/A"), ("Uma", "N/A", "N/A", D("0.00"), "N/A")]
+    # The Sunday night transfer is outside banking hours, the one on Tuesday morning is not.
+    assert [r.transfer_id for r in ledger.transfer_hours_audit(transfers).collect()] == [90]
 
 
 def test_account_defaults_fill_only_omitted_columns(spark):

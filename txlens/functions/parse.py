@@ -38,6 +38,10 @@ MISSING_TOKENS = (
 # The only accepted shape of an event time: 'yyyy-MM-dd HH:mm:ss'.
 WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# A decimal number of any size, blanks around it aside; below zero it has a minus and a digit other than 0.
+NUMBER_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+BELOW_ZERO_PATTERN = r"^[\x00-\x20]*-[0.]*[1-9]"
+
 INT_MAX = 2147483647
 
 
@@ -83,10 +87,10 @@ def read_wallclock(c: str | Column) -> Column:
 
 
 def is_negative_amount(c: str | Column) -> Column:
-    """True when the trimmed text reads as a number below zero; never null."""
-    return F.coalesce(read_number(c) < 0, F.lit(False))
+    """True when the text reads as a number below zero, whatever its size; never null."""
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN) & _col(c).rlike(BELOW_ZERO_PATTERN), F.lit(False))
 
 
 def is_readable_non_negative(c: str | Column) -> Column:
-    """True when the trimmed text reads as a number at or above zero; never null."""
-    return F.coalesce(read_number(c) >= 0, F.lit(False))
+    """True when the text reads as a number at or above zero, whatever its size; never null."""
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN) & ~_col(c).rlike(BELOW_ZERO_PATTERN), F.lit(False))

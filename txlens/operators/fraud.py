@@ -147,12 +147,12 @@ def channel_volume(transactions: DataFrame) -> DataFrame:
     )
 
 
-def account_history(transactions: DataFrame, depth: int = 5) -> DataFrame:
-    """Transactions with the previous ``depth`` transactions of their account attached."""
+def account_history(transactions: DataFrame, depth: int = 5, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions with the previous ``depth`` transactions of their account attached; ``ties`` orders equal ones further."""
     return with_previous_rows(
         transactions,
         key="account_id",
-        order=HISTORY_ORDER,
+        order=[*HISTORY_ORDER, *ties],
         carry=["ts", "amount", "transaction_id"],
         depth=depth,
     )
@@ -274,15 +274,18 @@ def transaction_risk_flags(
     calendar: BankingCalendar = DEFAULT_CALENDAR,
     burst: BurstRule = DEFAULT_BURST,
     short: ShortIntervalRule = DEFAULT_SHORT,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per transaction with every rule: risk label, off-hours, burst and short-interval flags.
 
     All rules are evaluated on one pass over the account history, so the
     transactions are sorted once.  ``label`` is null for a transaction
-    whose account is unknown; the three flags are never null.
+    whose account is unknown; the three flags are never null.  Columns named
+    in ``keep`` are passed on, and order transactions that tie in time, id and
+    amount.
     """
     depth = max(burst.frame - 1, short.frame, 1)
-    hist = account_history(transactions, depth=depth)
+    hist = account_history(transactions, depth=depth, ties=keep)
     b = burst_columns(burst)
     s = short_interval_columns(short)
     flagged = hist.select(
@@ -305,6 +308,29 @@ def transaction_risk_flags(
         "off_hours",
         "burst",
         "short_interval",
+        *keep,
+    )
+
+
+def merchant_risk_profile(flags: DataFrame) -> DataFrame:
+    """Per merchant: transactions, distinct accounts and the share of transactions that each rule caught."""
+    caught = {
+        "suspicious": F.col("label") == SUSPICIOUS,
+        "card_test": F.col("label") == CARD_TEST,
+        "high_value": F.col("label") == HIGH_VALUE,
+        "off_hours": F.col("off_hours"),
+        "burst": F.col("burst"),
+        "short_interval": F.col("short_interval"),
+    }
+    # Accounts are counted per merchant after a first pass per pair, so a busy merchant's rows shrink before they meet.
+    pairs = flags.groupBy("merchant_id", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(rule).alias(name) for name, rule in caught.items()]
+    )
+    total = F.sum("n")
+    return pairs.groupBy("merchant_id").agg(
+        total.alias("tx_count"),
+        F.count("account_id").alias("accounts"),
+        *[(F.sum(name) / total).alias(f"{name}_share") for name in caught],
     )
 
 

@@ -32,7 +32,7 @@ def customer_statement(customers: DataFrame, accounts: DataFrame, transfers: Dat
         F.col("status").alias("_status"),
     )
     joined = c.join(a, "customer_id", "left").join(t, "account_id", "left")
-    ts_text = F.date_format(F.col("_ts").cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    ts_text = F.left(F.col("_ts").cast("timestamp_ntz").cast("string"), F.lit(19))
     return joined.orderBy(F.col("_ts").desc_nulls_last()).select(
         "customer",
         F.coalesce("account_type", F.lit(NOT_AVAILABLE)).alias("account_type"),

@@ -54,6 +54,29 @@ def build_locations(bronze: DataFrame) -> DataFrame:
     )
 
 
+def account_balance_drift(bronze: DataFrame) -> DataFrame:
+    """Per account: smallest and largest balance seen at its transactions, their spread, and the latest one.
+
+    Unreadable balances are ignored.  The latest balance is that of the
+    newest transaction with a readable time; ties go to the larger id, then
+    to the larger balance.
+    """
+    seen = bronze.select(
+        "account_id",
+        "transaction_id",
+        read_decimal("account_balance", 15, 2).alias("balance"),
+        read_wallclock("transaction_date").alias("ts"),
+    )
+    latest = F.max(F.when(F.col("balance").isNotNull() & F.col("ts").isNotNull(), F.struct("ts", "transaction_id", "balance")))
+    low, high = F.min("balance"), F.max("balance")
+    return seen.groupBy("account_id").agg(
+        low.alias("min_balance"),
+        high.alias("max_balance"),
+        (high - low).cast("decimal(16,2)").alias("spread"),
+        latest.getField("balance").alias("last_balance"),
+    )
+
+
 def build_accounts(bronze: DataFrame) -> DataFrame:
     """One row per account_id with the independent maximum of each attribute.
 

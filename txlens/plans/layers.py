@@ -18,7 +18,7 @@ from txlens.operators import bronze as bronze_ops
 from txlens.operators import silver as silver_ops
 from txlens.session import materialize
 from txlens.sources.feed import raw_feed
-from txlens.sources.tables import FEED, read_table, spread_small_input
+from txlens.sources.tables import FEED, read_table
 
 
 @dataclass
@@ -30,7 +30,7 @@ class FeedLayers:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> "FeedLayers":
-        return cls(raw_feed(spread_small_input(read_table(spark, folder, FEED))), loaded_at)
+        return cls(raw_feed(read_table(spark, folder, FEED)), loaded_at)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -52,7 +52,8 @@ class FeedLayers:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return silver_ops.build_accounts(self.bronze)
+        """Accounts, stored: Spark splits a busy account's rows in a join only when the other side is no aggregate."""
+        return materialize(silver_ops.build_accounts(self.bronze), "accounts")
 
     @cached_property
     def transactions(self) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.operators import fraud, graph, integrity, ledger, ledger_checks, learning, quality, reports, sketches
+from txlens.operators import fraud, graph, integrity, ledger, ledger_checks, learning, quality, reports, silver, sketches
 from txlens.operators.bronze import stage_bronze as stage_bronze_op
 from txlens.plans import jobs
 from txlens.plans.catalog import Warehouse
@@ -201,6 +201,18 @@ def transaction_risk_flags(spark: SparkSession, folder: str) -> DataFrame:
     return fraud.transaction_risk_flags(layers.transactions, layers.accounts)
 
 
+def merchant_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant, its transactions, accounts and the share that each fraud rule caught."""
+    layers = _layers(spark, folder)
+    flags = fraud.transaction_risk_flags(layers.transactions, layers.accounts, keep=("merchant_id",))
+    return fraud.merchant_risk_profile(flags)
+
+
+def account_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the spread of the balance seen at its transactions and the latest one."""
+    return silver.account_balance_drift(_layers(spark, folder).bronze)
+
+
 def account_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, transactions caught by each rule plus the negative-balance flag."""
     layers = _layers(spark, folder)

@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 from txlens.functions.parse import missing_to_null
 from txlens.schemas import FEED_FIELDS, FEED_HEADERS
 
-# Number of text columns read from each CSV line.  The export has 16; a few
-# spare positions let a file carry extra columns, which are then ignored.
-CSV_WIDTH = 24
+# A line that holds these fields' names is a header; other columns may stand beside them.
+REQUIRED_FIELDS = ("transaction_id", "account_id", "transaction_amount")
 
 
 def header_key(name: str) -> str:
@@ -32,7 +31,6 @@ def _fold(c: Column) -> Column:
 # Folded spelling of each field's header.  'IP Address', 'IP_Address',
 # 'ip_address' and 'IpAddress' all fold to 'ipaddress'.
 FIELD_KEYS = {f: header_key(h) for h, f in zip(FEED_HEADERS, FEED_FIELDS)}
-_ALIASES = {header_key(f) for f in FEED_FIELDS}
 
 
 def normalize_feed(df: DataFrame) -> DataFrame:
@@ -45,18 +43,31 @@ def raw_feed(feed_table: DataFrame) -> DataFrame:
     return normalize_feed(feed_table)
 
 
+def _csv_width(spark: SparkSession, paths: list[str]) -> int:
+    """Columns of the widest header among the files; at least one per field."""
+    line = F.regexp_replace(F.lower("value"), r"[\s_]+", "")
+    header = F.lit(True)
+    for f in REQUIRED_FIELDS:
+        header &= line.contains(FIELD_KEYS[f]) | line.contains(header_key(f))
+    commas = F.length("value") - F.length(F.replace(F.col("value"), F.lit(",")))
+    widest = spark.read.text(paths).filter(header).agg(F.max(commas + 1)).first()[0]
+    return max(widest or 0, len(FEED_FIELDS))
+
+
 def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read headed, quoted CSV files of the export into the 16 raw text fields.
 
-    One scan, no schema inference and nothing collected: every line is read
-    positionally as text, each file's header line is recognised by its names
-    (ignoring case, spaces and underscores), and a join on the file path maps
-    every record's positions to fields.  Files may therefore order their
-    columns differently.  Doubled quotes escape a quote and quoted fields may
+    Every line is read positionally as text, each file's header line is
+    recognised by its names (ignoring case, spaces and underscores), and a
+    join on the file path maps every record's positions to fields.  Files may
+    therefore order their columns differently and carry any number of other
+    columns, which are ignored; a short look at the header lines finds the
+    widest file.  Doubled quotes escape a quote and quoted fields may
     span lines.  ``source_file`` is the name of the file the record came from.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(CSV_WIDTH)])
+    width = _csv_width(spark, paths)
+    positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     lines = (
         spark.read.schema(positional)
         .option("header", False)
@@ -65,17 +76,16 @@ def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(
-            F.array(*[F.col(f"c{i}") for i in range(CSV_WIDTH)]).alias("cells"),
+            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("source_file"),
         )
     )
-    known = sorted(set(FIELD_KEYS.values()) | _ALIASES)
     folded = F.transform("cells", lambda c: _fold(c))
-    # A header line names only known fields (blank spare positions aside).
-    is_header = F.forall(folded, lambda k: k.isNull() | (k == "") | k.isin(*known)) & F.exists(
-        folded, lambda k: k == FIELD_KEYS["transaction_id"]
-    )
+    is_header = F.lit(True)
+    for f in REQUIRED_FIELDS:
+        named = F.arrays_overlap(folded, F.array(F.lit(FIELD_KEYS[f]), F.lit(header_key(f))))
+        is_header &= F.coalesce(named, F.lit(False))
     headers = (
         lines.filter(is_header)
         .select("file_path", folded.alias("keys"))
