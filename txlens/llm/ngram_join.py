@@ -7,11 +7,13 @@ must also share a prefix n-gram under every other order before their sets
 are compared in full.
 
 Large groups of near copies would give all pairs.  Instead, each n-gram's
-documents are first compared with one of them, its pivot.  Links found so
-far join documents into components, and only n-grams whose documents still
-lie in several components are taken further, with more pivots every round
-and only for pairs across components.  No component is missed, since every
-pair of a group is either compared or already connected.
+documents are first compared with one of them, its pivot: the one with the
+fewest rarer n-grams, which is the least edited copy.  Links found so far
+join documents into components, and only n-grams whose documents still lie
+in several components are taken further, with more pivots every round and
+only for pairs across components.  A positional filter leaves out documents
+with so many rarer n-grams that too few are left to share.  No component is
+missed: every pair of a group is compared, connected or ruled out.
 """
 
 from __future__ import annotations
@@ -88,7 +90,10 @@ def _frequencies(profile: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, n_words: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """(token, doc): prefix n-grams under the first order; of equal sets in a task only the first counts."""
+    """(token, doc, n, at): prefix n-grams under the first order, with the set's size and the n-gram's place in it.
+
+    Of equal sets in a task only the first counts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(frequency, (1 << 32) - 1).astype(np.uint32))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +103,7 @@ def _postings(docs: DataFrame, n_words: int, percent: int, frequency: np.ndarray
         for batch in batches:
             keys = batch["doc"].to_numpy(zero_copy_only=False)
             for row, end, data, offsets in text_slices(batch["text"]):
-                tokens, owners = [], []
+                tokens, owners, sizes, places = [], [], [], []
                 for i, grams in enumerate(shingle_hashes(hasher(data, offsets), n_words), row):
                     digest = int(mix64(grams).sum()) if len(grams) else 0
                     if not len(grams) or digest in seen:
@@ -109,12 +114,13 @@ def _postings(docs: DataFrame, n_words: int, percent: int, frequency: np.ndarray
                     # Ascending hashes break ties, since the sort is stable.
                     tokens.append(grams[np.argsort(count, kind="stable")[:k]] >> _TOKEN_SHIFT)
                     owners.append(np.full(k, keys[i]))
+                    sizes.append(np.full(k, len(grams)))
+                    places.append(np.arange(k))
                 if tokens:
-                    yield pa.RecordBatch.from_pydict(
-                        {"token": np.concatenate(tokens).astype(np.int64), "doc": np.concatenate(owners).astype(np.int64)}
-                    )
+                    columns = [np.concatenate(c).astype(np.int64) for c in (tokens, owners, sizes, places)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "doc", "n", "at"])
 
-    return docs.mapInArrow(post, "token long, doc long")
+    return docs.mapInArrow(post, "token long, doc long, n long, at long")
 
 
 def _sets(docs: DataFrame, n_words: int) -> DataFrame:
@@ -190,12 +196,12 @@ def near_duplicate_components(
     postings = scratch.store(_postings(known, n_words, percent, _frequencies(profile)))
     shared = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
     shared = scratch.store(shared.select("token"))
-    groups = postings.join(shared, "token").join(nodes, "doc").select("token", "node").distinct()
+    groups = postings.join(shared, "token").join(nodes, "doc").select("token", "node", "n", "at").distinct()
     groups = scratch.store(groups)
     scratch.drop(postings, shared)
 
     wanted = groups.select(F.col("node").alias("doc")).distinct()
-    sets = scratch.store(_sets(known.join(wanted, "doc", "left_semi"), n_words).dropDuplicates(["doc"]))
+    sets = scratch.store(_sets(known.join(wanted, "doc", "left_semi"), n_words))
     links = _link_groups(groups, sets, percent, scratch)
 
     labels = smallest_reachable(links, scratch)
@@ -206,28 +212,43 @@ def near_duplicate_components(
 
 
 def _link_groups(groups: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links that connect all alike documents sharing a token; ``groups`` is (token, node)."""
-    pivots = scratch.store(groups.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot != last"))
-    rest = scratch.store(groups.join(pivots.select("token", "pivot"), "token").filter("node != pivot"))
-    pairs = rest.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    """Links that connect all alike documents sharing a token; ``groups`` is (token, node, n, at).
+
+    Two sets of n and m n-grams need percent / (100 + percent) * (n + m) in
+    common.  A set whose first common n-gram stands at place ``at`` shares
+    at most n - at of them, so its partner has at most ``reach`` n-grams.
+    """
+    reach = F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent) - F.col("n")
+    groups = groups.withColumn("reach", reach)
+    central = F.min(F.struct("at", "node", "n", "reach")).alias("pivot")
+    pivots = groups.groupBy("token").agg(central, F.max("node").alias("last"), F.min("node").alias("first"))
+    pivots = scratch.store(pivots.filter("first != last").select("token", "pivot"))
+    rest = groups.join(pivots, "token").filter("node != pivot.node")
+    rest = scratch.store(rest.withColumn("near", (F.col("n") <= F.col("pivot.reach")) & (F.col("pivot.n") <= F.col("reach"))))
+    pairs = rest.filter("near").select(F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")).distinct()
     links = scratch.store(_verify(pairs, sets, percent))
-    rest = rest.select("token", "node")
+    rest = rest.select("token", "node", "n", "reach")
     width = 4
     while True:
         labels = smallest_reachable(links, scratch)
-        rest = rest.join(labels, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
+        rest = rest.join(labels, "node", "left").select("token", "node", "n", "reach", F.coalesce("component", "node").alias("component"))
         rest = scratch.store(rest)
+        # A document that reaches not even the smallest of its group, or is beyond the reach of all, has no partner left.
+        limits = rest.groupBy("token").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+        rest = scratch.store(rest.join(scratch.store(limits), "token").filter("reach >= least and n <= most").drop("least", "most"))
         # The pivots compared so far are gone; a token is settled once the others lie in one component.
         split = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
         split = scratch.store(split.select("token"))
         if split.isEmpty():
             return links
-        place = F.row_number().over(Window.partitionBy("token").orderBy("component", "node"))
+        place = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("reach"), "node"))
         rest = scratch.store(rest.join(split, "token").withColumn("place", place))
         chosen = rest.filter(F.col("place") <= width)
-        chosen = chosen.select("token", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"))
-        pairs = rest.join(chosen, "token").filter((F.col("place") > F.col("at")) & (F.col("component") != F.col("of_a")))
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        chosen = chosen.select("token", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "place", "n", "reach")])
+        apart = (F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a"))
+        near = (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach"))
+        pairs = rest.join(chosen, "token").filter(apart & near)
+        pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
         links = scratch.store(links.unionByName(_verify(pairs, sets, percent)))
-        rest = rest.filter(F.col("place") > width).select("token", "node")
+        rest = rest.filter(F.col("place") > width).select("token", "node", "n", "reach")
         width *= 4
