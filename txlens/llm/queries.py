@@ -109,6 +109,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicate_components(_documents(spark, folder), n_words=4, percent=85)
 
 
+def _of_kind(spans: str, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of e-mail addresses, IP addresses, card and phone numbers in every document."""
     tagger = pii.train_tagger(pii.labelled_examples(4000))
@@ -117,5 +121,5 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    counts = [F.size(_of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
