@@ -66,8 +66,28 @@ def document_views(
         yield row, end, text, slot, page
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, steps: int = 150) -> np.ndarray:
-    """Weights of a ridge logistic regression by accelerated gradient descent; the last column is the constant."""
+@dataclass(frozen=True)
+class Presence:
+    """A 0/1 matrix by the rows and columns of its ones; it multiplies vectors like an array."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, v: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights=v[self.columns], minlength=self.shape[0])
+
+    @property
+    def T(self) -> Presence:
+        return Presence(self.columns, self.rows, self.shape[::-1])
+
+
+def fit_logistic(
+    x: np.ndarray | Presence, y: np.ndarray, weight: np.ndarray, ridge: float, steps: int = 80, start: np.ndarray | None = None
+) -> np.ndarray:
+    """Weights of a ridge logistic regression by accelerated gradient descent, from ``start`` if given; the last column is the constant."""
+    # Double precision here would copy a whole single-precision matrix in every step.
+    y, weight = y.astype(np.float32), weight.astype(np.float32)
     scale = np.ones(x.shape[1], dtype=np.float32)
     scale[-1] = 0.01
     v = np.random.default_rng(1).normal(size=x.shape[1]).astype(np.float32)
@@ -76,7 +96,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float,
         top = float(np.linalg.norm(v))
         v /= max(top, 1e-12)
     rate = 1 / (top / 4 + ridge)
-    w = np.zeros(x.shape[1], dtype=np.float32)
+    w = np.zeros(x.shape[1], dtype=np.float32) if start is None else start
     ahead, t = w, 1.0
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
@@ -106,7 +126,7 @@ class QualityModel:
 
 
 def co_train(
-    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, most_words: int = 1024, least_z: float = 4.5
+    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, most_words: int = 384, least_z: float = 4.5
 ) -> QualityModel:
     """Fit both views from labelled (0 or 1) and unlabelled (-1) documents.
 
@@ -128,33 +148,34 @@ def co_train(
     z[counts.sum(axis=0) < 4] = 0
     chosen = np.argsort(-z)[:most_words]
     chosen = np.sort(chosen[(z[chosen] >= least_z) | (np.arange(len(chosen)) == 0)])
-    most_words = len(chosen)
-    said = np.zeros((len(words), most_words + 1), dtype=np.float32)
-    for i, slots in enumerate(words):
-        at = np.searchsorted(chosen, slots)
-        hit = (at < most_words) & (chosen[np.minimum(at, most_words - 1)] == slots)
-        said[i, at[hit]] = 1
-    said[:, -1] = 1
-
-    taught = {view: (learn, label[learn].astype(np.float32)) for view in ("text", "page")}
-    weights = {}
+    rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    slots = np.concatenate(words)
+    at = np.minimum(np.searchsorted(chosen, slots), len(chosen) - 1)
+    hit = chosen[at] == slots
+    # The last column is the constant.
+    everyone = np.arange(len(words))
+    said = Presence(
+        np.concatenate([rows[hit], everyone]),
+        np.concatenate([at[hit], np.full(len(words), len(chosen))]),
+        (len(words), len(chosen) + 1),
+    )
+
+    # Documents that a view has not been taught, the calibrating ones among them, weigh nothing.
+    own = np.zeros(len(words))
+    own[learn] = 1
+    taught = {view: (np.maximum(label, 0).astype(float), own) for view in ("text", "page")}
+    weights: dict[str, np.ndarray] = {}
     for turn in range(rounds + 1):
         for view, x, ridge in (("text", said, 0.3), ("page", page, 0.5)):
-            rows, y = taught[view]
-            # Labels given by people count more than those of the other view.
-            trust = np.where(label[rows] >= 0, 1.0, 0.3).astype(np.float32)
-            weights[view] = fit_logistic(x[rows], y, trust, ridge)
+            weights[view] = fit_logistic(x, *taught[view], ridge, start=weights.get(view))
         if turn < rounds:
-            free = np.flatnonzero(label < 0)
             for view, other, x in (("text", "page", page), ("page", "text", said)):
-                p = 1 / (1 + np.exp(-np.clip(x[free] @ weights[other], -30, 30)))
-                certain = np.maximum(p, 1 - p) >= sure
-                taught[view] = (
-                    np.concatenate([learn, free[certain]]),
-                    np.concatenate([label[learn], p[certain] > 0.5]).astype(np.float32),
-                )
+                p = 1 / (1 + np.exp(-np.clip(x @ weights[other], -30, 30)))
+                certain = (label < 0) & (np.maximum(p, 1 - p) >= sure)
+                # Labels given by people count more than those of the other view.
+                taught[view] = np.where(certain, p > 0.5, np.maximum(label, 0)), np.where(certain, 0.3, own)
     views = np.column_stack(
-        [np.clip(said[calibrate] @ weights["text"], -12, 12), np.clip(page[calibrate] @ weights["page"], -12, 12), np.ones(len(calibrate))]
+        [np.clip((said @ weights["text"])[calibrate], -12, 12), np.clip(page[calibrate] @ weights["page"], -12, 12), np.ones(len(calibrate))]
     ).astype(np.float32)
     combine = fit_logistic(views, label[calibrate].astype(np.float32), np.ones(len(calibrate), dtype=np.float32), 0.1, steps=600)
     every_word = np.zeros(1 << WORD_BITS)
