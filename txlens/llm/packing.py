@@ -25,6 +25,10 @@ CACHED_WORDS = 1 << 19
 #: A letter before one of these always ends a token, so the mark's ids can be added to the word's.
 _MARKS = frozenset(b".,|!")
 _LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
+#: Tokens that end a word carry this suffix in the vocabulary, if the tokenizer tells them apart.
+_WORD_END = "</w>"
+#: New words of letters are encoded so many at a time.
+_JOINED_WORDS = 64
 
 
 class WordEncoder:
@@ -37,6 +41,9 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.ids: dict[bytes, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = []
@@ -46,21 +53,40 @@ class WordEncoder:
             words.append((data if b"<|" in data else data.lower()).split())
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        self._learn({w for ws in words for w in ws})
+        self._learn(set().union(*words).difference(self.ids))
         return [b"".join(map(self.ids.__getitem__, ws)) for ws in words]
 
-    def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.ids]
-        marked = [w for w in new if len(w) > 1 and w[-1] in _MARKS and w[-2] in _LETTERS]
-        plain = ({*new} - {*marked}) | {w[:-1] for w in marked} | {w[-1:] for w in marked}
-        plain = [w for w in plain if w not in self.ids]
-        for word, found in zip(
-            plain, self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False), strict=True
-        ):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+    def _learn(self, new: set[bytes]) -> None:
+        marked = [w for w in new if w[-1] in _MARKS and len(w) > 1 and w[-2] in _LETTERS]
+        plain = new.difference(marked)
+        plain.update([w[:-1] for w in marked], [w[-1:] for w in marked])
+        letters, others = [], []
+        for word in plain.difference(self.ids):
+            text = word.decode()
+            (letters if text.isalpha() else others).append(text)
+        others += self._learn_joined(letters)
+        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.ids[text.encode()] = np.array(found.ids, dtype="<u4").tobytes()
         for word in marked:
             self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1:]]
 
+    def _learn_joined(self, words: list[str]) -> list[str]:
+        """Learn many words from one text, cut at tokens that end a word; returns words that it cannot tell apart."""
+        groups = [words[i : i + _JOINED_WORDS] for i in range(0, len(words), _JOINED_WORDS)]
+        unclear = []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            # Every word has an end, so equal counts mean one end for each.
+            if len(ends) != len(group):
+                unclear += group
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist(), strict=True):
+                self.ids[word.encode()] = data[start:end]
+                start = end
+        return unclear
+
 
 _encoders: dict[int, WordEncoder] = {}
 
