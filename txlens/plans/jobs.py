@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from txlens.operators import bronze as bronze_ops
 from txlens.operators import fraud, integrity, quality, reports, silver
 from txlens.plans.catalog import Warehouse, create_namespaces, register_views
-from txlens.schemas import FEED_FIELDS, TRANSACTION_COLUMNS
+from txlens.schemas import FEED_FIELDS, LEDGER_ACCOUNTS, LEDGER_CUSTOMERS, LEDGER_TRANSFERS, TRANSACTION_COLUMNS
+
+LEDGER_SCHEMAS = {"customers": LEDGER_CUSTOMERS, "accounts": LEDGER_ACCOUNTS, "transfers": LEDGER_TRANSFERS}
 
 
 class ValidationError(RuntimeError):
@@ -201,3 +203,48 @@ def load_ledger(
         warehouse.write(result.accepted[name], "ledger", table)
         warehouse.write(result.rejected[name], "ledger", f"rejected_{table}")
     return summary
+
+
+def reset_ledger(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create the ledger's three typed tables, or empty them if they exist."""
+    for table, schema in LEDGER_SCHEMAS.items():
+        warehouse.write(spark.createDataFrame([], schema), "ledger", table)
+
+
+def ledger_views(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Both ledger reports over the loaded tables, by their published names."""
+    from txlens.operators import ledger as ledger_ops
+
+    customers, accounts, transfers = (warehouse.read(spark, "ledger", table) for table in LEDGER_SCHEMAS)
+    return {
+        "customer_statement": ledger_ops.customer_statement(customers, accounts, transfers),
+        "transfer_hours_audit": ledger_ops.transfer_hours_audit(transfers),
+    }
+
+
+def run_ledger_to_views(
+    customers: DataFrame,
+    accounts: DataFrame,
+    transfers: DataFrame,
+    warehouse: Warehouse,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Set up the ledger, load it through defaults and checks, and publish its views by name.
+
+    Returns one row per table and view: ``relation``, ``rows`` and
+    ``total_amount``, which is null where there is no amount and 0.00
+    without rows.  A second run on the same input gives the same tables.
+    """
+    spark = customers.sparkSession
+    reset_ledger(spark, warehouse)
+    load_ledger(customers, accounts, transfers, warehouse, loaded_at=loaded_at)
+    views = ledger_views(spark, warehouse)
+    register_views(views)
+    relations = {f"ledger_{table}": warehouse.read(spark, "ledger", table) for table in LEDGER_SCHEMAS} | views
+    report = None
+    for name, df in relations.items():
+        amount = F.coalesce(F.sum("amount"), F.lit(0)) if "amount" in df.columns else F.lit(None)
+        one = df.agg(F.count(F.lit(1)).alias("rows"), amount.cast("decimal(20,2)").alias("total_amount"))
+        one = one.select(F.lit(name).alias("relation"), "rows", "total_amount")
+        report = one if report is None else report.unionByName(one)
+    return report

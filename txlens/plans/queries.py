@@ -354,6 +354,11 @@ def load_ledger_with_checks(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_ledger(*_ledger(spark, folder), default_warehouse(spark, folder))
 
 
+def run_ledger_to_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole ledger run: typed tables, checked load and both views published by name; rows and amounts of each."""
+    return jobs.run_ledger_to_views(*_ledger(spark, folder), default_warehouse(spark, folder))
+
+
 # ---------------------------------------------------------------- graphs, sketches, learning
 
 
