@@ -74,7 +74,7 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
 def test_packing_is_an_exact_round_trip(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(2)
-    texts = ["", None, "it's A.B. test!! ...x., é½  no-break <|endoftext|> İΣ", "tab\tand\x1cmore"] + [prose(rng, rng.randrange(400)) for _ in range(60)]
+    texts = ["", None, "it's A.B. test!! ...x., é½  no-break <|endoftext|> İΣ", "tab\tand\x1cmore", "İstanbul \u0958लम ﬁn ǅ x² don't"] + [prose(rng, rng.randrange(400)) for _ in range(60)]
     rows = packing.pack_documents(documents(spark, texts), path.read_text(), end_id=2, window=256, turn=32, bin_bytes=9000).collect()
     tokenizer = Tokenizer.from_file(str(path))
     pieces, sequences = defaultdict(list), defaultdict(list)
