@@ -67,13 +67,14 @@ def silver_findings(bronze: DataFrame, locations: DataFrame, accounts: DataFrame
 def build_silver_layer(spark: SparkSession, warehouse: Warehouse, quarantine: bool = False) -> DataFrame:
     """Bronze to silver: locations, accounts and transactions, validated, each table replaced.
 
-    By default any finding fails the job before a table is written.  With
+    Locations and accounts are staged first (``silver.staged_<table>``).  By
+    default any finding fails the job before a table is replaced.  With
     ``quarantine`` the findings go to ``silver.quarantine_<check>`` and the
     tables are written as built.  Returns the stored silver transactions.
     """
     bronze = warehouse.read(spark, "bronze", "transactions")
-    locations = warehouse.write(silver.build_locations(bronze), "silver", "locations")
-    accounts = warehouse.write(silver.build_accounts(bronze), "silver", "accounts")
+    locations = warehouse.write(silver.build_locations(bronze), "silver", "staged_locations")
+    accounts = warehouse.write(silver.build_accounts(bronze), "silver", "staged_accounts")
     typed = silver.build_transactions(bronze)
     transactions = silver.resolve_locations(typed, bronze, locations)
     findings = silver_findings(bronze, locations, accounts, typed, transactions)
@@ -84,6 +85,8 @@ def build_silver_layer(spark: SparkSession, warehouse: Warehouse, quarantine: bo
         bad = {name: n for name, n in findings.counts().items() if n}
         if bad:
             raise ValidationError(f"silver load rejected: {bad}")
+    warehouse.write(locations, "silver", "locations")
+    warehouse.write(accounts, "silver", "accounts")
     return warehouse.write(transactions, "silver", "transactions")
 
 
@@ -179,7 +182,7 @@ def load_ledger(
     Accepted rows replace ``ledger.customers``, ``ledger.accounts`` and
     ``ledger.transfers``; rejected rows go to ``ledger.rejected_<table>``
     with their reason.  In ``strict`` mode any rejection fails the load
-    before anything is written.  Returns one row per table with the
+    before one of these is replaced.  Returns one row per table with the
     accepted and rejected distinct rows.
     """
     from txlens.operators import ledger as ledger_ops
