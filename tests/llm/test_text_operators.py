@@ -59,18 +59,35 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
         texts.append("\n".join(rng.choice(lines) if rng.random() < 0.8 else f"own {i} {rng.random()}" for _ in range(rng.randrange(12))))
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts), min_words=30).collect()}
     seen, gone = {}, defaultdict(set)
-    split = [[x for x in (t or "").split("\n") if x] for t in texts]
-    for i, doc in enumerate(split):
-        for a in range(len(doc)):
-            for b in range(a + 1, len(doc) + 1):
-                if sum(len(x.split()) for x in doc[a:b]) >= 30 and seen.setdefault(tuple(doc[a:b]), (i, a)) != (i, a):
-                    gone[i].update(range(a, b))
-    for i, doc in enumerate(split):
-        assert got[i].removed_lines == len(gone[i])
-        assert [x for x in (got[i].text or "").split("\n") if x] == [x for j, x in enumerate(doc) if j not in gone[i]]
+    for i, t in enumerate(texts):
+        words = (t or "").split()
+        for a in range(len(words) - 29):
+            if seen.setdefault(tuple(words[a : a + 30]), (i, a)) != (i, a):
+                gone[i].update(range(a, a + 30))
+    for i, t in enumerate(texts):
+        n, left, lines = 0, [], 0
+        for line in (t or "").split("\n"):
+            stay = [w for j, w in enumerate(line.split(), n) if j not in gone[i]]
+            n += len(line.split())
+            left += [" ".join(stay)] if stay else []
+            lines += bool(line) and not stay
+        assert (got[i].removed_lines, got[i].removed_words) == (lines, len(gone[i]))
+        assert [x for x in (got[i].text or "").split("\n") if x] == left
     assert got[0].text is None
 
 
+def test_repeated_passage_inside_longer_lines_goes_to_the_word(spark):
+    rng = random.Random(9)
+    passage, short, a, b, c = (prose(rng, n) for n in (50, 49, 70, 30, 20))
+    texts = [f"{a} {passage} first", f"  {b}\tone {passage} two  {c}\n\nend", f"three {passage.replace(' ', chr(10), 1)} four", f"x {short} y", f"z {short} v", "la " * 60]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got[0].text == texts[0]
+    assert got[1].text == f"  {b}\tone two  {c}\n\nend" and (got[1].removed_lines, got[1].removed_words) == (0, 50)
+    assert got[2].text == "three\nfour"
+    assert [got[i].text for i in (3, 4)] == texts[3:5]
+    assert got[5].text == "la" and got[5].removed_words == 59
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(2)

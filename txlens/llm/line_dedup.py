@@ -1,159 +1,188 @@
-"""Removal of repeated runs of lines with a suffix array over line ids.
-
-Every line with words has an id, and a document is its sequence of ids.
-Suffixes are ranked by distributed prefix doubling: ranks by the first
-2 ** k lines give, in pairs, ranks by the first 2 ** (k + 1).  Lines that
-occur once end every common prefix, so only runs of repeated lines take
-part.  A run matters once it holds ``min_words`` words.  For each line the
-shortest such run starting and the shortest ending there is looked up: the
-suffixes that share its ranks are the interval whose common prefix is at
-least that long, the first of them stays, and the run is deleted from the
-others.  Longer repeated runs are unions of such runs, so every maximal run
-is deleted whole, and doubling stops at the longest run of few words.
+"""Removal of repeated passages with a suffix array over words.
+
+Every word begins a suffix, known by its first ``min_words`` words.  Sorted
+by them, and by place where they agree, suffixes that share a passage are
+neighbours: the first of them stays, and the words of the others go.  Longer
+passages are unions of such passages, so each is deleted whole, to the word.
+
+Names for the first words come from prefix doubling: names of the first
+2 ** k words give in pairs those of the first 2 ** (k + 1).  Most suffixes
+stand alone, and a first pass finds them cheaply.  Of the shorter runs of
+words in a passage the one with the smallest name is its anchor.  Equal
+passages have equal anchors, so only suffixes whose anchor occurs at several
+places enter the array.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.llm.scratch import Scratch
 from txlens.llm.text_words import NOT_SPACE, WordHasher, mix64, text_slices
-from txlens.operators.keys import assign_surrogate_keys
+from txlens.session import shuffle_partitions
 
+#: Repeated anchors are marked in a table of 2 ** MARK_BITS bits; a full table costs time, not results.
+MARK_BITS = 26
 
-def shortest_runs(words: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (start line, number of lines) of the shortest runs with ``min_words`` words that start or end at a line.
 
-    ``words`` are the lines' word counts and ``first`` the first line of each text and the end of the last.
+def prefix_names(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Names of all runs of ``size`` words, by prefix doubling."""
+    names, span = hashes, 1
+    while span < size:
+        step = min(span, size - span)
+        names = mix64(names[:-step] * np.uint64(0x9E3779B97F4A7C15) + names[step:])
+        span += step
+    return names
+
+
+def smallest_in_window(values: np.ndarray, size: int) -> np.ndarray:
+    """Place of the smallest of every ``size`` values in a row, the rightmost one on ties."""
+    at, span = np.arange(len(values)), 1
+    while span < size:
+        step = min(span, size - span)
+        values, at = np.minimum(values[:-step], values[step:]), np.where(values[step:] <= values[:-step], at[step:], at[:-step])
+        span += step
+    return at
+
+
+def passages(hashes: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of all passages of ``min_words`` words inside one text, the places of their anchors, and all anchor names.
+
+    ``first`` are the first word of each text and the end of the last.
     """
-    n = len(words)
-    total = np.concatenate([[0], np.cumsum(words)])
-    lines = np.arange(n)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    end = np.searchsorted(total, total[:-1] + min_words)
-    ahead = end <= first[text + 1]
-    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    back = (start >= first[text]) & (total[1:] >= min_words)
-    runs = np.concatenate([lines[ahead] * n + (end - lines)[ahead] - 1, start[back] * n + (lines - start)[back]])
-    runs = np.unique(runs)
-    return runs // max(n, 1), runs % max(n, 1) + 1
-
-
-def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc, digest, line, id, runs): every line with words, and how long the shortest runs from it are."""
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if len(hashes) < min_words:
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, hashes[:0]
+    short = max(min_words // 2, 1)
+    names = prefix_names(hashes, short)
+    anchors = smallest_in_window(names, min_words - short + 1)
+    ends = np.repeat(first[1:], np.diff(first))
+    starts = np.flatnonzero(np.arange(len(anchors)) + min_words <= ends[: len(anchors)])
+    return starts, anchors[starts], names
+
+
+def repeated_anchors(docs: DataFrame, min_words: int) -> np.ndarray:
+    """Bit table of the anchors that occur at several places."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(NOT_SPACE, lower=False)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch["text"]):
+                found = hasher(data, offsets)
+                _, at, names = passages(found.hashes, found.first, min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(names[np.unique(at)].view(np.int64))], names=["anchor"])
+
+    common = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().filter("count > 1")
+    slot = F.shiftrightunsigned("anchor", 64 - MARK_BITS)
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    marks = common.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (MARK_BITS - 6), dtype=np.uint64)
+    table[marks["cell"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def suffix_table(docs: DataFrame, min_words: int, marks: np.ndarray) -> DataFrame:
+    """(name, doc, digest, start): suffixes that may share their first ``min_words`` words with another."""
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_SPACE, lower=False)
         for batch in batches:
             for row, end, data, offsets in text_slices(batch["text"]):
                 found = hasher(data, offsets)
-                if not len(found.hashes):
+                starts, at, names = passages(found.hashes, found.first, min_words)
+                slot = names[at] >> np.uint64(64 - MARK_BITS)
+                starts = starts[(marks[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+                if not len(starts):
                     continue
-                breaks = np.cumsum(data == 10)
-                of_text = np.repeat(np.arange(end - row), np.diff(found.first))
-                place = of_text.astype(np.int64) * (len(data) + 1) + breaks[found.starts]
-                starts = np.flatnonzero(np.diff(place, prepend=-1))
-                count = np.diff(np.append(starts, len(place)))
-                order = np.arange(len(place)) - np.repeat(starts, count)
-                ids = mix64(np.add.reduceat(found.hashes * mix64(order.astype(np.uint64) + np.uint64(7)), starts) + count.astype(np.uint64))
-                text = of_text[starts]
-                first = np.searchsorted(text, np.arange(end - row + 1))
-                begin, length = shortest_runs(count, first, min_words)
-                cuts = np.searchsorted(begin, np.arange(len(starts) + 1))
+                text = np.searchsorted(found.first, starts, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(prefix_names(found.hashes, min_words)[starts].view(np.int64)),
                         batch["doc"][row:end].take(pa.array(text)),
                         batch["digest"][row:end].take(pa.array(text)),
-                        pa.array((np.arange(len(starts)) - first[text]).astype(np.int32)),
-                        pa.array(ids.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(length.astype(np.int32))),
+                        pa.array((starts - found.first[text]).astype(np.int32)),
                     ],
-                    names=["doc", "digest", "line", "id", "runs"],
+                    names=["name", "doc", "digest", "start"],
                 )
 
-    return docs.mapInArrow(lines, "doc long, digest long, line int, id long, runs array<int>")
-
-
-def repeated_runs(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """(doc, digest, start, length): runs of lines, in lines with words, that repeat an earlier run."""
-    lines = scratch.store(line_table(docs, min_words))
-    common = scratch.store(lines.groupBy("id").count().filter("count > 1").select("id"))
-    in_text = Window.partitionBy("doc", "digest").orderBy("line")
-    active = lines.join(common, "id").withColumn("island", F.col("line") - F.dense_rank().over(in_text))
-    island = Window.partitionBy("doc", "digest", "island")
-    last = F.max("line").over(island)
-    active = active.withColumn("last", last).withColumn("runs", F.filter("runs", lambda m: F.col("line") + m - 1 <= F.col("last")))
-    active = active.withColumn("longest", F.max(F.coalesce(F.array_max("runs"), F.lit(0))).over(island)).filter("longest > 0")
-    ranked = scratch.store(active.select("doc", "digest", "line", "runs", F.col("id").alias("rank")))
-    scratch.drop(lines, common)
-
-    longest = ranked.agg(F.max(F.array_max("runs"))).first()[0] or 0
-    found, span = [], 1
-    while span <= longest:
-        found.append(scratch.store(_later_copies(ranked, span, scratch)))
-        if 2 * span <= longest:
-            ranked = scratch.store(_double(ranked, span, scratch))
-        span *= 2
-    if not found:
-        return ranked.select("doc", "digest", F.col("line").alias("start"), F.lit(1).alias("length")).limit(0)
-    spans = found[0]
-    for more in found[1:]:
-        spans = spans.unionByName(more)
-    return spans
-
-
-def _double(ranked: DataFrame, span: int, scratch: Scratch) -> DataFrame:
-    """Ranks by the first 2 * span lines from ranks by the first ``span``; suffixes that stand alone drop out."""
-    ahead = Window.partitionBy("doc", "digest").orderBy("line").rangeBetween(span, span)
-    pairs = ranked.withColumn("then", F.max("rank").over(ahead)).filter("then is not null")
-    tied = pairs.groupBy("rank", "then").count().filter("count > 1").select("rank", "then")
-    names = scratch.store(assign_surrogate_keys(tied, ["rank", "then"], key="next_rank"))
-    return pairs.join(names, ["rank", "then"]).select("doc", "digest", "line", "runs", F.col("next_rank").cast("long").alias("rank"))
-
-
-def _later_copies(ranked: DataFrame, span: int, scratch: Scratch) -> DataFrame:
-    """Runs of span to 2 * span - 1 lines that repeat an earlier one.
-
-    Two runs of equal length are equal when their first ``span`` lines are
-    and their last ``span`` lines are.
+    return docs.mapInArrow(suffixes, "name long, doc long, digest long, start int")
+
+
+def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted suffixes those that have an equal one before them, then the first suffix and the first equal to the last one.
+
+    The last two have an ``edge``, which orders them over all partitions.
     """
-    runs = ranked.select("doc", "digest", F.col("line").alias("start"), F.col("rank").alias("head"), F.explode("runs").alias("length"))
-    runs = runs.filter((F.col("length") >= span) & (F.col("length") < 2 * span))
-    if span == 1:
-        keyed = runs.withColumn("tail", F.col("head"))
-    else:
-        tails = ranked.select("doc", "digest", F.col("line").alias("at"), F.col("rank").alias("tail")).distinct()
-        keyed = runs.withColumn("at", F.col("start") + F.col("length") - span).join(tails, ["doc", "digest", "at"])
-    place: Column = F.struct("doc", "digest", "start")
-    keyed = scratch.store(keyed.select("doc", "digest", "start", "length", "head", "tail"))
-    first = keyed.groupBy("length", "head", "tail").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
-    first = scratch.store(first.filter("first != latest").drop("latest"))
-    return keyed.join(first, ["length", "head", "tail"]).filter(place != F.col("first")).select("doc", "digest", "start", "length")
+    columns = ["name", "doc", "digest", "start"]
+
+    def rows(table: np.ndarray, edge: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in table[:3]], pa.array(table[3].astype(np.int32)), edge], names=[*columns, "edge"])
+
+    head = lead = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = np.stack([batch[c].to_numpy().astype(np.int64) for c in columns])
+        if head is None:
+            head = lead = table[:, :1]
+        table = np.concatenate([lead, table], axis=1)
+        groups = np.flatnonzero(np.diff(table[0], prepend=table[0, 0]) != 0)
+        groups = np.concatenate([[0], groups])
+        leads = np.repeat(groups, np.diff(np.append(groups, table.shape[1])))
+        later = table[:, (table != table[:, leads]).any(axis=0)]
+        lead = table[:, groups[-1:]]
+        yield rows(later, pa.nulls(later.shape[1], pa.int32()))
+    if head is not None:
+        part = TaskContext.get().partitionId()
+        yield rows(np.concatenate([head, lead], axis=1), pa.array([2 * part, 2 * part + 1], pa.int32()))
+
+
+def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """(doc, digest, start): passages of ``min_words`` words, by their first word, that repeat an earlier one."""
+    order = ["name", "doc", "digest", "start"]
+    suffixes = scratch.store(suffix_table(docs, min_words, repeated_anchors(docs, min_words)))
+    # Places are part of the order, so suffixes with equal names may lie in several partitions.
+    array = suffixes.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    found = scratch.store(array.mapInArrow(_later_copies, "name long, doc long, digest long, start int, edge int"))
+    scratch.drop(suffixes)
+    # Two edges per partition; a partition's first suffix may have its equals in those before.
+    edges = found.filter("edge is not null").orderBy("edge").collect()
+    lead, more = None, []
+    for head, last in zip(edges[::2], edges[1::2], strict=True):
+        if lead and head["name"] == lead["name"] and head[1:4] != lead[1:4]:
+            more.append(tuple(head[1:4]))
+        if not lead or last["name"] != lead["name"]:
+            lead = last
+    places = found.filter("edge is null").select(*order[1:])
+    return places.unionByName(docs.sparkSession.createDataFrame(more, places.schema))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Delete later copies of repeated line runs of at least ``min_words`` words; all rows stay.
-
-    The first copy, by key, stays.  Lines are equal when their words are;
-    lines without words go with the line before them.  ``text`` is replaced
-    where lines were deleted, and ``removed_lines`` and ``removed_words``
-    count them.  Keys are whole numbers; a null key comes first.  Rows equal
-    in key and text are one document and share their result.  A null text
-    stays null.
+    """Delete later copies of repeated passages of at least ``min_words`` words; all rows stay.
+
+    A passage may begin and end inside lines.  The first copy, by key, stays.
+    Passages are equal when their words are, however they are spaced.  A line
+    that loses all its words goes, with the lines without words after it.
+    ``text`` is replaced where words were deleted, and ``removed_lines`` and
+    ``removed_words`` count the lines and words that went.  Keys are whole
+    numbers; a null key comes first.  Rows equal in key and text are one
+    document and share their result.  A null text stays null.
     """
     scratch = Scratch(docs.sparkSession)
     identity = [
         F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("doc"),
         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("digest"),
     ]
-    spans = repeated_runs(docs.select(*identity, F.col(text).alias("text")), min_words, scratch)
-    # A document's spans are bounded by its lines.
-    cuts = scratch.store(spans.groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "length")).alias("cuts")))
+    found = repeated_passages(docs.select(*identity, F.col(text).alias("text")), min_words, scratch)
+    # A document's passages are bounded by its words.
+    cuts = scratch.store(found.groupBy("doc", "digest").agg(F.collect_list("start").alias("cuts")))
     carried = [c for c in docs.columns if c.lower() not in ("removed_lines", "removed_words")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *identity)
     joined = rows.join(cuts, ["doc", "digest"], "left").select("row.*", F.col("cuts").alias("_cuts"))
@@ -161,9 +190,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, words = batch[text].to_pylist(), [0] * len(batch), [0] * len(batch)
-            for i, spans in enumerate(batch["_cuts"].to_pylist()):
-                if spans:
-                    texts[i], lines[i], words[i] = delete_lines(texts[i], [(s["start"], s["length"]) for s in spans])
+            for i, starts in enumerate(batch["_cuts"]):
+                if starts.is_valid:
+                    texts[i], lines[i], words[i] = delete_passages(texts[i], starts.values.to_numpy(), min_words)
             columns = [pa.array(texts, batch[text].type) if c == text else batch[c] for c in carried]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(words, pa.int64())], names=[*carried, "removed_lines", "removed_words"])
 
@@ -171,20 +200,40 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_
     return joined.mapInArrow(cut, schema)
 
 
-_SPACE = " \t\n\v\f\r"
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
-def delete_lines(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
-    """The text without some runs of lines, and how many lines and words they had; only lines with words are counted."""
-    gone = {i for start, length in spans for i in range(start, start + length)}
-    kept, number, lines, words, deleting = [], -1, 0, 0, False
+def delete_passages(text: str, starts: np.ndarray, size: int) -> tuple[str, int, int]:
+    """The text without the passages of ``size`` words from some words on, and how many whole lines and words went."""
+    change = np.zeros(int(starts.max()) + size + 1, dtype=np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + size, -1)
+    gone = np.cumsum(change) > 0
+    kept, number, lines, deleting = [], 0, 0, False
     for line in text.split("\n"):
-        if line.strip(_SPACE):
-            number += 1
-            deleting = number in gone
-            if deleting:
-                lines += 1
-                words += len(line.encode().split())
+        n = len(line.encode().split())
+        here = gone[number : number + n]
+        number += n
+        if n:
+            deleting = len(here) == n and bool(here.all())
+            lines += deleting
         if not deleting:
-            kept.append(line)
-    return "\n".join(kept), lines, words
+            kept.append(_keep_words(line, here) if here.any() else line)
+    return "\n".join(kept), lines, int(gone.sum())
+
+
+def _keep_words(line: str, gone: np.ndarray) -> str:
+    """The line without some of its words; what stays keeps its spacing, and one space closes a gap."""
+    runs, last = [], None
+    spans = [m.span() for m in _WORD.finditer(line)]
+    for i, (start, end) in enumerate(spans):
+        if i < len(gone) and gone[i]:
+            continue
+        if last is not None and last == i - 1:
+            runs[-1][1] = end
+        else:
+            runs.append([start if i else 0, end])
+        last = i
+    if last == len(spans) - 1:
+        runs[-1][1] = len(line)
+    return " ".join(line[a:b] for a, b in runs)

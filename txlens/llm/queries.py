@@ -100,7 +100,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without passages of 50 words or more, in whole lines, that an earlier document has."""
+    """All documents without passages of 50 words or more that stand earlier in the corpus."""
     return line_dedup.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
 
 
