@@ -177,3 +177,12 @@ def test_quality_on_held_out_documents(spark):
     assert np.mean(right) > 0.95
     with pytest.raises(ValueError):
         quality.fit_quality_model(docs, labels.limit(0))
+
+
+def test_every_telling_word_counts():
+    rng = np.random.default_rng(6)
+    label = np.arange(4000) % 2
+    # Made-up word numbers: 500 telling words stand in bad documents only, each in about 40 of them.
+    words = [np.unique(rng.integers(1000, 9000, 30) if good else np.append(rng.integers(0, 500, 10), rng.integers(1000, 9000, 20))) for good in label]
+    model = quality.co_train(words, np.ones((4000, 1), dtype=np.float32), label)
+    assert np.mean(model.word_weights[:500] < 0) > 0.8

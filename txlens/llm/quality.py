@@ -85,17 +85,24 @@ class Presence:
 def fit_logistic(
     x: np.ndarray | Presence, y: np.ndarray, weight: np.ndarray, ridge: float, steps: int = 80, start: np.ndarray | None = None
 ) -> np.ndarray:
-    """Weights of a ridge logistic regression by accelerated gradient descent, from ``start`` if given; the last column is the constant."""
+    """Weights of a ridge logistic regression by accelerated gradient descent, from ``start`` if given; the last column is the constant.
+
+    Every column has a step size of its own, so rare words reach their
+    weights as soon as frequent ones.
+    """
     # Double precision here would copy a whole single-precision matrix in every step.
     y, weight = y.astype(np.float32), weight.astype(np.float32)
     scale = np.ones(x.shape[1], dtype=np.float32)
     scale[-1] = 0.01
+    squares = x.T @ weight if isinstance(x, Presence) else np.einsum("ij,ij,i->j", x, x, weight)
+    unit = (1 / np.sqrt(squares / 4 + ridge * scale)).astype(np.float32)
     v = np.random.default_rng(1).normal(size=x.shape[1]).astype(np.float32)
     for _ in range(12):
-        v = x.T @ (weight * (x @ v))
+        v = unit * (x.T @ (weight * (x @ (unit * v))) / 4 + ridge * scale * unit * v)
         top = float(np.linalg.norm(v))
         v /= max(top, 1e-12)
-    rate = 1 / (top / 4 + ridge)
+    # Few rounds find the largest curvature a little too small.
+    rate = unit**2 / (1.05 * top)
     w = np.zeros(x.shape[1], dtype=np.float32) if start is None else start
     ahead, t = w, 1.0
     for _ in range(steps):
@@ -126,11 +133,11 @@ class QualityModel:
 
 
 def co_train(
-    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, most_words: int = 384, least_z: float = 4.5
+    words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = 3, sure: float = 0.97, least_z: float = 4.5
 ) -> QualityModel:
     """Fit both views from labelled (0 or 1) and unlabelled (-1) documents.
 
-    ``words`` are the word slots of each document.  The text view uses words
+    ``words`` are the word slots of each document.  The text view uses all words
     whose share differs between both kinds of documents by ``least_z``
     standard errors, more than chance gives among all slots.  Every fourth
     labelled document only calibrates.
@@ -146,8 +153,7 @@ def co_train(
     share = (counts.sum(axis=0) + 0.5) / (n.sum() + 1)
     z = np.abs(counts[1] / n[1] - counts[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
     z[counts.sum(axis=0) < 4] = 0
-    chosen = np.argsort(-z)[:most_words]
-    chosen = np.sort(chosen[(z[chosen] >= least_z) | (np.arange(len(chosen)) == 0)])
+    chosen = np.union1d(np.flatnonzero(z >= least_z), [z.argmax()])
     rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
     slots = np.concatenate(words)
     at = np.minimum(np.searchsorted(chosen, slots), len(chosen) - 1)
