@@ -68,17 +68,26 @@ def test_shards_are_even_gapless_and_mostly_at_home(spark):
 def test_winnowing_keeps_the_smallest_hash_of_every_window(spark):
     texts = ["", None, "one", "a b c", " ".join(f"w{i % 9}" for i in range(60)), " ".join(f"v{i}" for i in range(40)), "\t "]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
-    hashes = [F.xxhash64(*[F.get(F.split("text", " "), F.lit(i + j)) for j in range(4)]) for i in range(57)]
+    hashes = [F.xxhash64(F.substring(F.replace("text", F.lit(" ")), i + 1, 8)) for i in range(113)]
     got = df.select(fingerprints.winnow(F.col("text")).alias("print"), F.array(*hashes).alias("all")).collect()
     assert [len(r.print) for r in got[:4]] == [0, 0, 1, 1] and got[6].print == []
     for text, r in zip(texts[4:6], got[4:6], strict=True):
-        n = len(text.split()) - 3
+        n = len(text.replace(" ", "")) - 7
         every = [(h << 24 & (1 << 64) - 1) for h in r["all"][:n]]
         every = [h - (1 << 64) if h >> 63 else h for h in every]
         chosen = {max(range(i, i + 12), key=lambda j: (-every[j], j)) for i in range(n - 11)}
         assert [(1 << 24) - 1 - (e & (1 << 24) - 1) for e in r.print] == sorted(chosen)
 
 
+def test_half_edited_short_and_unspaced_texts_stay_alike(spark):
+    kept = ["please call the office before noon", "".join(chr(0x4E00 + 7 * i) for i in range(30)), "\U0001F600" + "".join(chr(0x20000 + i) for i in range(25))]
+    other = ["unless nobody answers there today", "".join(chr(0x6E00 + 5 * i) for i in range(30)), "".join(chr(0x21000 + i) for i in range(26))]
+    pairs = [(k + k[::-1], k + o) for k, o in zip(kept, other, strict=True)]
+    df = spark.createDataFrame([*pairs, (kept[0], other[0])], "a string, b string")
+    got = [r[0] for r in df.select(fingerprints.likeness(fingerprints.winnow(F.col("a")), fingerprints.winnow(F.col("b")))).collect()]
+    assert min(got[:3]) > 0.2 and got[3] == 0
+
+
 def test_next_row_follows_the_key_and_wraps(spark):
     keys = [5, 1, 900, 30, None, 31, 7_000_000_000, -4]
     df = spark.createDataFrame([(k, f"t{k}") for k in keys], "doc_id long, text string").repartition(3)

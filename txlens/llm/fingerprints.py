@@ -1,50 +1,59 @@
 """Document fingerprints by winnowing: the smallest k-gram hash of every window, with its position.
 
-A text is read as words.  Every run of ``k`` words has a hash, and of every
-``window`` hashes in a row the smallest is kept, the rightmost one on ties.
-Two texts that share ``k + window - 1`` words in a row therefore share a
-fingerprint entry, and entries tell where the match lies.
+A text is read as characters without white space, so short texts and
+scripts without spaces have many k-grams too.  Every run of ``k`` characters
+has a hash, and of every ``window`` hashes in a row the smallest is kept, the
+rightmost one on ties.  Two texts that share ``k + window - 1`` characters in
+a row therefore share a fingerprint entry, and entries tell where the match
+lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlens.session import shuffle_partitions
 
-WORDS = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 #: Bits of a packed entry that hold the position; the others hold the hash.
 POSITION_BITS = 24
 
 
-def winnow(text: Column, k: int = 4, window: int = 12) -> Column:
+def winnow(text: Column, k: int = 8, window: int = 12) -> Column:
     """Fingerprint of a text: array of (hash, position) packed in longs, by position.
 
-    A text of fewer than ``k`` words has one k-gram, all its words; a text
-    without words or null has an empty fingerprint.  A hash has 40 bits;
-    positions count words from 0 and start again after 2 ** 24.
+    A text of fewer than ``k`` characters has one k-gram, all of them; a blank
+    or null text has an empty fingerprint.  A hash has 40 bits; positions
+    count characters other than white space from 0 and start again after
+    2 ** 24.
     """
     top = (1 << POSITION_BITS) - 1
 
-    def packed(words: Column) -> Column:
-        # The position counts down, so that of equal hashes the rightmost is the smallest.
-        def gram(i: Column) -> Column:
-            value = F.xxhash64(*[F.get(words, i + j) for j in range(k)])
-            return F.shiftleft(value, POSITION_BITS).bitwiseOR(F.lit(top) - i.bitwiseAND(F.lit(top)).cast("long"))
+    # The position counts down, so that of equal hashes the rightmost is the smallest.
+    def packed(gram: Column, i: Column) -> Column:
+        return F.shiftleft(F.xxhash64(gram), POSITION_BITS).bitwiseOR(F.lit(top) - i.bitwiseAND(F.lit(top)).cast("long"))
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0))), gram)
+    # Minima of ``span`` hashes in a row give those of up to twice as many; ``least`` skips the nulls beyond the end.
+    def widened(step: int) -> Callable[[Column], Column]:
+        return lambda minima: F.transform(minima, lambda x, i: F.least(x, F.get(minima, i + step)))
 
-    def chosen(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - window + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, window))))
+    def chosen(minima: Column) -> Column:
+        return F.array_distinct(F.slice(minima, 1, F.greatest(F.size(minima) - window + 1, F.lit(1))))
 
+    characters = F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
+    # A match takes one character and looks ahead for the k-gram that it begins; a short text matches once, as a whole.
+    grams = F.regexp_extract_all(characters, F.lit(rf"(?s)(?=(.{{{k}}}|\A.{{1,{k}}}\z))."), F.lit(1))
     # ``transform`` over one element names an intermediate value, which is then computed once.
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0))
-    hashes = F.transform(F.array(words), packed)
-    fingerprint = F.get(F.transform(hashes, chosen), F.lit(0))
-    return F.when(F.coalesce(text, F.lit("")).rlike(WORDS), fingerprint).otherwise(F.array().cast("array<bigint>"))
+    minima, span = F.array(F.transform(grams, packed)), 1
+    while span < window:
+        step = min(span, window - span)
+        minima, span = F.transform(minima, widened(step)), span + step
+    fingerprint = F.get(F.transform(minima, chosen), F.lit(0))
+    return F.when(F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]"), fingerprint).otherwise(F.array().cast("array<bigint>"))
 
 
 def hash_of(entry: Column) -> Column:
@@ -53,7 +62,7 @@ def hash_of(entry: Column) -> Column:
 
 
 def position_of(entry: Column) -> Column:
-    """The word at which the k-gram of a packed entry starts."""
+    """The character, white space not counted, at which the k-gram of a packed entry starts."""
     top = (1 << POSITION_BITS) - 1
     return F.lit(top) - entry.bitwiseAND(F.lit(top))
 
