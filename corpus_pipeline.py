@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txlens.llm import line_dedup, mixing, ngram_join, packing, quality
 from txlens.llm.queries import read_tokenizer
 from txlens.llm.scratch import Scratch
+from txlens.operators.keys import assign_surrogate_keys
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -34,11 +35,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates and of rows with equal ids."""
-    groups = ngram_join.near_duplicate_components(docs, n_words=5, percent=80)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.filter("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    """Keep one document, the one with the smallest id, of each group of near duplicates; documents without an id come last.
+
+    Rows are told apart by a number of their own, so different texts with equal ids all stay.
+    """
+    order = {"_no_id": F.col("doc_id").isNull(), "_digest": F.xxhash64("text")}
+    numbered = assign_surrogate_keys(docs.withColumns(order), ["_no_id", "doc_id", "_digest"], key="_row")
+    rows = Scratch(spark).store(numbered.select("_row", *docs.columns))
+    groups = ngram_join.near_duplicate_components(rows, key="_row", n_words=5, percent=80)
+    copies = groups.filter("_row != component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,11 @@ def test_stages_hand_on_documents(spark, data_root):
         assert docs.count() > 0
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_go_by_text_and_not_by_id(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(20)) for w in "abc")
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (3, b), (4, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (1, b), (None, c), (4, ""), (4, None)]))
