@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import fingerprints, license_scan, line_dedup, mixing, ngram_join, packing, quality, sharding, vector_search
+from txlens.llm import (
+    chat_windows,
+    collocations,
+    fingerprints,
+    license_scan,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    quality,
+    sharded_lloyd,
+    sharding,
+    vector_search,
+)
 from txlens.llm import personal_data as pii
 
 
@@ -123,3 +137,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(_of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def read_token_ranks(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """The vocabulary of a byte-pair tokenizer in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="ascii")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Turns, learnt text and length of every conversation, read back from its training windows."""
+    count = chat_windows.TokenCounter(read_token_ranks())
+    return chat_windows.conversation_digests(chat_windows.format_conversations(conversations, count))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words keep company most above chance."""
+    return collocations.find_collocations(_documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all vectors of 64 components, with each vector's squared distance and the sums of these."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vector_search.whole_number_vectors(table, "vec_id", "embedding", scale=1024).filter(F.size("vector") == 64)
+    found, centroids = sharded_lloyd.cluster_vectors(vectors, sharded_lloyd.first_by_digest(vectors, 8, "3:"), rounds=10)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(digests)]
+    # One row per cluster.
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
