@@ -41,6 +41,17 @@ def is_weekend(ts: str | Column) -> Column:
     return F.weekday(_col(ts)).isin(5, 6)
 
 
+def elapsed(unit: str, start: str | Column, end: str | Column) -> Column:
+    """Whole days, hours or minutes from one wall-clock time to another, cut towards zero.
+
+    The difference of two times without a zone is an interval without one,
+    so no hour is won or lost where the session's zone changes its clocks.
+    """
+    between = _col(end) - _col(start)
+    days, hours, minutes = (F.date_part(F.lit(part), between).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+    return {"DAY": days, "HOUR": days * 24 + hours, "MINUTE": (days * 24 + hours) * 60 + minutes}[unit]
+
+
 @dataclass(frozen=True)
 class BankingCalendar:
     """Opening hours and holidays of the branch network.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.functions.calendar import DEFAULT_CALENDAR, BankingCalendar, clock_seconds, seconds_of_day, time_of_day
+from txlens.functions.calendar import DEFAULT_CALENDAR, BankingCalendar, clock_seconds, elapsed, seconds_of_day, time_of_day
 from txlens.functions.formatting import half_up_divide
 from txlens.operators.sequence import exists_name, prev_name, with_previous_rows
 
@@ -179,7 +179,7 @@ def burst_columns(rule: BurstRule = DEFAULT_BURST) -> dict[str, Column]:
         ((_exists(k) & _frame(k, "transaction_id").isNotNull()).cast("long") for k in ks),
         F.lit(0).cast("long"),
     )
-    span = F.timestamp_diff("HOUR", block_start, F.col("ts"))
+    span = elapsed("HOUR", block_start, F.col("ts"))
     status = F.when(
         (tx_count > rule.min_count - 1)
         & (span < rule.max_hours)
@@ -226,7 +226,7 @@ def short_interval_columns(rule: ShortIntervalRule = DEFAULT_SHORT) -> dict[str,
         return _exists(k) & F.col(exists_name(k + 1)) & F.col(prev_name(k + 1, "ts")).isNotNull()
 
     tx_count = sum((kept(k).cast("long") for k in range(rule.frame)), F.lit(0).cast("long"))
-    gap = F.timestamp_diff("MINUTE", prev_ts, F.col("ts")).cast("long")
+    gap = elapsed("MINUTE", prev_ts, F.col("ts")).cast("long")
     return {"prev_ts": prev_ts, "tx_count": tx_count, "gap_minutes": gap}
 
 

@@ -78,10 +78,11 @@ def ledger_account_flows(accounts: DataFrame, transfers: DataFrame) -> DataFrame
 def apply_defaults(batch: DataFrame, schema, defaults: dict[str, Column]) -> DataFrame:
     """Fill columns the batch omits with their defaults and order columns as the schema does.
 
-    Only absent columns are filled; a column present with nulls keeps them,
-    as an explicit NULL in an insert does.
+    Only absent columns are filled, with null if they have no default; a
+    column present with nulls keeps them, as an explicit NULL in an insert
+    does.
     """
-    missing = {name: expr for name, expr in defaults.items() if name not in batch.columns}
+    missing = {f.name: defaults.get(f.name, F.lit(None)) for f in schema.fields if f.name not in batch.columns}
     filled = batch.withColumns(missing) if missing else batch
     return filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

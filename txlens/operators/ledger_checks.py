@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.operators.integrity import TextLimit, check_foreign_key, check_not_null, check_primary_key
@@ -138,22 +138,28 @@ class LedgerLoad:
         return _union_all(frames)
 
 
+def broken_rule(name: str, first: Column | None = None) -> Column:
+    """Why a row of a ledger table is rejected for its own values: a missing or too long column; null if it is fine.
+
+    ``first`` is a reason that goes before these.
+    """
+    reasons = [] if first is None else [first]
+    reasons += [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED[name]]
+    reasons += [F.when(F.char_length(lim.column) > lim.max_chars, F.lit(f"too_long_{lim.column}")) for lim in TEXT_LIMITS[name]]
+    return F.coalesce(*reasons)
+
+
 def _own_checks(df: DataFrame, name: str) -> DataFrame:
     """``df`` with ``reason``: the first own-row rule it breaks, or null."""
     key = KEYS[name]
     dup_keys = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key, F.lit(True).alias("_dup"))
     )
-    marked = df.join(dup_keys, key, "left")
-    reason = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_dup"), F.lit("duplicate_key"))
-    for c in REQUIRED[name]:
-        reason = reason.when(F.col(c).isNull(), F.lit(f"missing_{c}"))
-    for lim in TEXT_LIMITS[name]:
-        reason = reason.when(F.char_length(lim.column) > lim.max_chars, F.lit(f"too_long_{lim.column}"))
-    return marked.withColumn("reason", reason).drop("_dup")
+    bad_key = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_dup"), F.lit("duplicate_key"))
+    return df.join(dup_keys, key, "left").withColumn("reason", broken_rule(name, bad_key)).drop("_dup")
 
 
-def _reference_check(df: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+def check_reference(df: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Set ``reason`` on rows whose non-null ``column`` is not among ``parent_keys``."""
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk"), F.lit(True).alias("_found")).distinct()
     joined = df.join(keys, F.col(column) == F.col("_pk"), "left")
@@ -193,13 +199,13 @@ def load_ledger(
     good_c = c.filter(F.col("reason").isNull()).drop("reason")
 
     a = _own_checks(accounts.distinct(), ACCOUNTS)
-    a = _reference_check(a, "customer_id", good_c.select("customer_id")).select(*accounts.columns, "reason")
+    a = check_reference(a, "customer_id", good_c.select("customer_id")).select(*accounts.columns, "reason")
     a = keep(a, ACCOUNTS)
     good_a = a.filter(F.col("reason").isNull()).drop("reason")
 
     t = _own_checks(transfers.distinct(), TRANSFERS)
-    t = _reference_check(t, "from_account_id", good_a.select("account_id"))
-    t = _reference_check(t, "to_account_id", good_a.select("account_id")).select(*transfers.columns, "reason")
+    t = check_reference(t, "from_account_id", good_a.select("account_id"))
+    t = check_reference(t, "to_account_id", good_a.select("account_id")).select(*transfers.columns, "reason")
     t = keep(t, TRANSFERS)
     good_t = t.filter(F.col("reason").isNull()).drop("reason")
 

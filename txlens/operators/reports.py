@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.calendar import elapsed
 from txlens.functions.formatting import half_up_divide, percent_string
 from txlens.functions.parse import read_wallclock
 
@@ -171,7 +172,7 @@ def monthly_city_channel_rollup(transactions: DataFrame, locations: DataFrame) -
 def late_arrival_profile(feed: DataFrame) -> DataFrame:
     """Feed rows per whole days between event time and arrival, with their share of all rows."""
     event = read_wallclock("transaction_date")
-    lag_days = F.timestamp_diff("DAY", event, F.col("arrived_at").cast("timestamp_ntz"))
+    lag_days = elapsed("DAY", event, F.col("arrived_at").cast("timestamp_ntz"))
     counts = feed.groupBy(lag_days.cast("long").alias("lag_days")).agg(F.count(F.lit(1)).alias("rows"))
     with_total = _with_grand_total(counts, "rows", "_all")
     return with_total.select(
