@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         **{
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="txlens-warehouse-"),
             "spark.driver.memory": "4g",
         },
     )

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.operators import fraud, graph, integrity, ledger, ledger_checks, learning, quality, reports, silver, sketches
+from txlens.operators.bronze import bronze_transactions
 from txlens.operators.bronze import stage_bronze as stage_bronze_op
-from txlens.plans import jobs
+from txlens.plans import jobs, typed_tables
 from txlens.plans.catalog import Warehouse
 from txlens.plans.layers import FeedLayers
-from txlens.session import checkpoint_dir
 from txlens.schemas import FEED_FIELDS
+from txlens.session import materialize
 from txlens.sources import tables
 from txlens.sources.feed import raw_feed
 
@@ -34,15 +35,16 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_warehouse(spark: SparkSession, table_folder: str) -> Warehouse:
-    """The warehouse of a table folder: a fixed place under the shared checkpoint folder.
+    """The warehouse of a table folder: a fixed place in the session's warehouse folder, which outlives the session.
 
     The same input folder always maps to the same warehouse, so rerunning a
-    job replaces its tables instead of adding new ones.
+    job replaces its tables instead of adding new ones, and a later
+    application finds the tables and models of an earlier one.
     """
     import hashlib
 
     tag = hashlib.sha1(table_folder.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(f"{checkpoint_dir(spark).rstrip('/')}/txlens-warehouse/{tag}")
+    return Warehouse(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/txlens/{tag}")
 
 
 def _ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -450,3 +452,23 @@ def incremental_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     root = default_warehouse(spark, folder).root
     return upsert(tables.read_table(spark, folder, tables.FEED), f"{root}/incremental-{uuid.uuid4().hex}")
+
+
+def reload_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten typed tables of feed and ledger, emptied and filled again by column name; one row per table and column."""
+    warehouse = Warehouse(default_warehouse(spark, folder).path("typed", "tables"))
+    typed_tables.create_layers(spark, warehouse)
+    typed_tables.truncate_tables(spark, warehouse, list(typed_tables.TABLES))
+
+    def fill(**contents: DataFrame) -> None:
+        typed_tables.refill(spark, warehouse, contents, "reload")
+
+    fill(bronze_transactions=bronze_transactions(_feed(spark, folder)))
+    bronze = typed_tables.read(spark, warehouse, "bronze_transactions")
+    fill(silver_locations=silver.build_locations(bronze), silver_accounts=silver.build_accounts(bronze))
+    locations = typed_tables.read(spark, warehouse, "silver_locations")
+    fill(silver_transactions=silver.resolve_locations(silver.build_transactions(bronze), bronze, locations))
+    copies = {"dim_location": "silver_locations", "dim_account": "silver_accounts", "fact_transactions": "silver_transactions"}
+    fill(**{copy: typed_tables.read(spark, warehouse, source) for copy, source in copies.items()})
+    fill(**ledger_checks.load_ledger(*_ledger(spark, folder), store=materialize).accepted)
+    return typed_tables.describe_tables(spark, warehouse)
