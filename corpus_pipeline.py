@@ -21,17 +21,27 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """What stages read, and all columns but the text as one, so that no extra column meets a name that a stage adds."""
+    return docs.select("doc_id", "text", "source", "lang", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_document"))
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again, with the length of the text as it is now."""
+    return _with_length(rows.select("_document.*", "text")).select(*[F.col(f"`{c}`") for c in columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
+    """Drop documents that the quality classifier, trained on the labelled ones, rejects; without labels all stay."""
     model = quality.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).filter("keep").select(*docs.columns)
+    return _together(quality.score_quality(_apart(docs), model).filter("keep"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages of 50 words or more that an earlier document has; a document that loses all its words goes."""
-    cut = line_dedup.remove_repeated_lines(docs)
+    cut = line_dedup.remove_repeated_lines(_apart(docs))
     emptied = (F.col("removed_lines") > 0) & (mixing.count_words(F.col("text")) == 0)
-    return _with_length(cut.filter(~emptied)).select(*docs.columns)
+    return _together(cut.filter(~emptied), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each source the words its weight asks for; a document comes as often as it is taken."""
-    sized = docs.withColumn("_words", mixing.count_words(F.col("text")))
-    return _with_length(mixing.materialise_mix(mixing.mix_sources(sized, size="_words"))).select(*docs.columns)
+    sized = _apart(docs).withColumn("_words", mixing.count_words(F.col("text")))
+    return _together(mixing.materialise_mix(mixing.mix_sources(sized, size="_words")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
