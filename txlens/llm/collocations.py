@@ -32,7 +32,7 @@ PIECE_END = byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 WORD_BYTES = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 
 #: Occurrences that a task counts before it sends them on.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: The best phrases of a language are first chosen among so many groups of its phrases.
 _GROUPS = 64
 
@@ -90,20 +90,36 @@ def _language_keys(langs: pa.Array) -> np.ndarray:
     return mix64(np.array([keys[lang] for lang in langs.to_pylist()], dtype=np.uint64))
 
 
-def _tallies(docs: DataFrame, wanted: range, marks: HashMarks, summaries: int) -> DataFrame:
+def _by_slot(keys: np.ndarray, slots: int) -> list[tuple[int, slice]]:
+    """The hash partitions of ascending keys, each with its run of keys."""
+    cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32), np.arange(slots + 1))
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: all first bytes, then all second ones. Sorted or small numbers compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _tallies(docs: DataFrame, wanted: range, marks: HashMarks, slots: int) -> DataFrame:
     """(slot, mass, phrases, counts): how often the phrases of ``wanted`` lengths occur, counted block by block."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def rows(block: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *block]), return_counts=True)
-        # Keys ascend, so the keys of a slot are neighbours.
-        cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(summaries)) >> np.uint64(32), np.arange(summaries + 1))
-        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        # The last 16 bits are left out; a chance match only makes a phrase look more frequent.
+        keys = np.concatenate([np.zeros(0, np.uint64), *block]) & np.uint64(0xFFFFFFFFFFFF0000)
+        keys, counts = np.unique(keys, return_counts=True)
+        parts = _by_slot(keys, slots)
         columns = [
-            pa.array([i for i, _, _ in parts], pa.int32()),
-            pa.array([int(counts[a:b].sum()) for _, a, b in parts], pa.int64()),
-            pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-            pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in parts], pa.binary()),
+            pa.array([i for i, _ in parts], pa.int32()),
+            pa.array([int(counts[part].sum()) for _, part in parts], pa.int64()),
+            pa.array([_packed(keys[part]) for _, part in parts], pa.binary()),
+            pa.array([_packed(counts[part].astype(np.uint32)) for _, part in parts], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["slot", "mass", "phrases", "counts"])
 
@@ -132,7 +148,7 @@ def _survivors(tallies: DataFrame, threshold: int) -> DataFrame:
         summary = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for batch in batches:
             for total, phrases, counts in zip(batch["total"], batch["phrases"], batch["counts"], strict=True):
-                more = np.frombuffer(phrases.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), "<u4"), 0
+                more = _unpacked(phrases, np.uint64), _unpacked(counts, np.uint32), 0
                 summary = merge_summaries(summary, more, total.as_py() // threshold + 1)
         keys, counts, lowered = summary
         yield pa.RecordBatch.from_arrays([pa.array(keys[counts + lowered >= threshold].view(np.int64))], names=["phrase"])
@@ -141,22 +157,27 @@ def _survivors(tallies: DataFrame, threshold: int) -> DataFrame:
     return tallies.join(totals, "slot").select("slot", "total", "phrases", "counts").groupBy("slot").applyInArrow(summarise, "phrase long")
 
 
-def _exact_counts(docs: DataFrame, longest: int, marks: HashMarks) -> DataFrame:
-    """(hash, lang, phrase, n): how often marked phrases occur, each with its words once a task; a null hash counts all words."""
+def _exact_counts(docs: DataFrame, threshold: int, longest: int, marks: HashMarks, slots: int) -> DataFrame:
+    """(lang, phrase, n): how often marked phrases occur, from ``threshold`` on; a null phrase counts all words of a language."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
+    names = ["slot", "phrases", "counts", "texts"]
+    schema = "slot int, phrases binary, counts binary, texts array<string>"
 
-    def batch_of(hashes: np.ndarray, langs: list[str | None], phrases: list[str | None], n: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array(hashes.view(np.int64)), pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(n.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, names=["hash", "lang", "phrase", "n"])
-
-    def counted(block: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *block]), return_counts=True)
-        return batch_of(keys, [None] * len(keys), [None] * len(keys), n)
+    def rows(keys: np.ndarray, counts: np.ndarray, texts: list[str] | None = None) -> pa.RecordBatch:
+        parts = _by_slot(keys, slots)
+        columns = [
+            pa.array([i for i, _ in parts], pa.int32()),
+            pa.array([_packed(keys[part]) for _, part in parts], pa.binary()),
+            pa.array([_packed(counts[part].astype(np.int64)) for _, part in parts], pa.binary()),
+            pa.array([texts and texts[part] for _, part in parts], pa.list_(pa.string())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WORD_BYTES)
-        block: list[np.ndarray] = []
-        named: set[int] = set()
+        none = np.zeros(0, dtype=np.uint64)
+        block, size, named = [none], 0, none
+        new_keys, new_texts = [none], []
         totals: dict[str, int] = {}
         for batch in batches:
             languages, langs = _language_keys(batch["lang"]), batch["lang"].to_pylist()
@@ -166,25 +187,52 @@ def _exact_counts(docs: DataFrame, longest: int, marks: HashMarks) -> DataFrame:
                     totals[langs[i]] = totals.get(langs[i], 0) + int(n)
                 for n, at, hashes in phrase_hashes(found, languages[row:end], longest, longest, shared.value):
                     block.append(hashes)
+                    size += len(hashes)
+                    # A task tells the words of each phrase once.
                     keys, first = np.unique(hashes, return_index=True)
-                    new = [i for i, key in enumerate(keys.tolist()) if key not in named]
-                    named.update(keys[new].tolist())
+                    place = np.searchsorted(named, keys)
+                    new = named[np.minimum(place, len(named) - 1)] != keys if len(named) else np.ones(len(keys), dtype=bool)
                     starts = at[first[new]]
                     texts = np.searchsorted(found.first, starts, side="right") - 1 + row
-                    spans = zip(found.starts[starts], found.ends[starts + n - 1], strict=True)
-                    phrases = [data[a:b].tobytes().lower().replace(b"\t", b" ").split(b" ") for a, b in spans]
-                    phrases = [b" ".join(filter(None, words)).decode(errors="replace") for words in phrases]
-                    if new:
-                        yield batch_of(keys[new], [langs[i] for i in texts], phrases, np.zeros(len(new)))
-                if sum(map(len, block)) >= BLOCK:
-                    yield counted(block)
-                    block = []
-        yield counted(block)
-        yield pa.RecordBatch.from_pydict(
-            {"hash": pa.nulls(len(totals), pa.int64()), "lang": pa.array(totals, pa.string()), "phrase": pa.nulls(len(totals), pa.string()), "n": pa.array(totals.values(), pa.int64())}
-        )
+                    named = np.insert(named, place[new], keys[new])
+                    new_keys.append(keys[new])
+                    for text, a, b in zip(texts, found.starts[starts], found.ends[starts + n - 1], strict=True):
+                        words = data[a:b].tobytes().lower().replace(b"\t", b" ").split(b" ")
+                        new_texts.append(f"{langs[text]}\t{b' '.join(filter(None, words)).decode(errors='replace')}")
+                if size >= BLOCK:
+                    yield rows(*np.unique(np.concatenate(block), return_counts=True))
+                    block, size = [none], 0
+        yield rows(*np.unique(np.concatenate(block), return_counts=True))
+        keys = np.concatenate(new_keys)
+        order = np.argsort(keys)
+        yield rows(keys[order], np.zeros(len(keys)), [new_texts[i] for i in order])
+        words = _packed(np.array(list(totals.values()), dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([b""]), pa.array([words]), pa.array([list(totals)], pa.list_(pa.string()))], names=names)
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        totals: dict[str, int] = {}
+        texts: dict[int, str] = {}
+        for batch in batches:
+            for phrases, counts, told in zip(batch["phrases"], batch["counts"], batch["texts"].to_pylist(), strict=True):
+                counts = _unpacked(counts, np.int64)
+                if key[0].as_py() < 0:
+                    for lang, n in zip(told, counts.tolist(), strict=True):
+                        totals[lang] = totals.get(lang, 0) + n
+                elif told is None:
+                    summary = merge_summaries(summary, (_unpacked(phrases, np.uint64), counts, 0), 1 << 62)
+                else:
+                    texts.update(zip(_unpacked(phrases, np.uint64).tolist(), told, strict=True))
+        often = summary[1] >= threshold
+        found = [texts[k].rsplit("\t", 1) for k in summary[0][often].tolist()]
+        columns = [
+            pa.array([lang for lang, _ in found] + list(totals), pa.string()),
+            pa.array([phrase for _, phrase in found] + [None] * len(totals), pa.string()),
+            pa.array(summary[1][often].tolist() + list(totals.values()), pa.int64()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
-    return docs.mapInArrow(count, "hash long, lang string, phrase string, n long")
+    return docs.mapInArrow(count, schema).groupBy("slot").applyInArrow(add, "lang string, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, threshold: int, longest: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -192,19 +240,14 @@ def frequent_phrases(docs: DataFrame, threshold: int, longest: int, scratch: Scr
 
     ``docs`` has text and lang without nulls.  The tables are (lang, phrase, n) and (lang, words).
     """
-    marks = HashMarks()
-    steps = [range(1, 2), range(2, 3), range(3, longest + 1)]
-    for wanted in steps:
+    marks, slots = HashMarks(), shuffle_partitions(docs.sparkSession)
+    for wanted in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if wanted and wanted[0] <= longest:
-            tallies = scratch.store(_tallies(docs, wanted, marks, shuffle_partitions(docs.sparkSession)))
+            tallies = scratch.store(_tallies(docs, wanted, marks, slots))
             marks.add(_survivors(tallies, threshold), "phrase")
             scratch.drop(tallies)
-    counts = scratch.store(_exact_counts(docs, longest, marks))
-    phrases = counts.filter("hash is not null").groupBy("hash").agg(F.max("lang").alias("lang"), F.max("phrase").alias("phrase"), F.sum("n").alias("n"))
-    phrases = scratch.store(phrases.filter(F.col("n") >= threshold).drop("hash"))
-    words = scratch.store(counts.filter("hash is null").groupBy("lang").agg(F.sum("n").alias("words")))
-    scratch.drop(counts)
-    return phrases, words
+    counts = scratch.store(_exact_counts(docs, threshold, longest, marks, slots))
+    return counts.filter("phrase is not null"), counts.filter("phrase is null").select("lang", F.col("n").alias("words"))
 
 
 def find_collocations(
