@@ -85,13 +85,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(common / every)
 
 
-def with_next_row(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next_row(rows: DataFrame, key: str, columns: list[str], computed: dict[str, Column] | None = None) -> DataFrame:
     """Add ``next``: a struct of ``columns`` from the row with the next larger integer key; after the last, the first.
 
     Rows are cut into key ranges of about equal size, and the first row of
     each range also visits the range before it.  Rows thus cross the network
     once, and no task holds all of them.  Null keys come first; equal keys
-    follow each other by content.
+    follow each other by content.  ``computed`` columns are added where the
+    rows have arrived, so they do not travel, and may be named in
+    ``columns``.
     """
     spark: SparkSession = rows.sparkSession
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
@@ -105,24 +107,12 @@ def with_next_row(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     edges = F.array(*[F.lit(s).cast("long") for s in starts])
     block = F.size(F.filter(edges, lambda s: s <= F.col("_order"))) - 1
     previous = F.when(F.col("_block") == 0, F.lit(len(starts) - 1)).otherwise(F.col("_block") - 1)
-    is_start = F.array_contains(edges, F.col("_order"))
-    visits = F.when(
-        is_start,
-        F.array(
-            F.struct(F.col("_block").alias("at"), F.lit(False).alias("guest")),
-            F.struct(previous.alias("at"), F.lit(True).alias("guest")),
-        ),
-    ).otherwise(F.array(F.struct(F.col("_block").alias("at"), F.lit(False).alias("guest"))))
-    spread = (
-        rows.withColumn("_order", order)
-        .withColumn("_block", block)
-        .withColumn("_visit", F.explode(visits))
-    )
-    content = F.xxhash64(*[F.col(c) for c in columns])
-    along = Window.partitionBy("_visit.at").orderBy("_visit.guest", "_order", content)
-    following = F.lead(F.struct(*columns)).over(along)
-    return (
-        spread.withColumn("next", following)
-        .filter(~F.col("_visit.guest"))
-        .drop("_order", "_block", "_visit")
-    )
+    own = F.struct(F.col("_block").alias("at"), F.lit(False).alias("guest"))
+    visits = F.when(F.array_contains(edges, F.col("_order")), F.array(own, F.struct(previous.alias("at"), F.lit(True).alias("guest"))))
+    spread = rows.withColumn("_order", order).withColumn("_block", block).withColumn("_visit", F.explode(F.coalesce(visits, F.array(own))))
+    content = F.xxhash64(*[F.col(c) for c in columns if c in rows.columns])
+    spread = spread.select(*rows.columns, "_order", F.col("_visit.at").alias("_at"), F.col("_visit.guest").alias("_guest"), content.alias("_content"))
+    # The window below finds the rows dealt out by range number already and moves them no more.
+    arrived = spread.repartition(parts, "_at").withColumns(computed or {})
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy("_at").orderBy("_guest", "_order", "_content"))
+    return arrived.withColumn("next", following).filter(~F.col("_guest")).drop("_order", "_at", "_guest", "_content")

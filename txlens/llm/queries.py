@@ -43,8 +43,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     of the next document, to show how far a fingerprint follows an edit.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = _documents(spark, folder).select("doc_id", text.alias("text")).withColumn("print", fingerprints.winnow(F.col("text")))
-    pairs = fingerprints.with_next_row(docs, "doc_id", ["text", "print"])
+    docs = _documents(spark, folder).select("doc_id", text.alias("text"))
+    pairs = fingerprints.with_next_row(docs, "doc_id", ["text", "print"], {"print": fingerprints.winnow(F.col("text"))})
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.left(F.col("text"), n_chars - half), F.left(F.col("next.text"), half))
