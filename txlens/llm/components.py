@@ -9,7 +9,7 @@ from txlens.llm.scratch import Scratch
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """(node, component): the smallest id that each end of a link (a, b) reaches.
+    """(node, component): the smallest id that each end of a link (a, b) reaches, as a table of ``scratch``.
 
     Every round takes the smallest label among a node's neighbours and then
     the label of that label, so chains shorten by more than half.  Labels
@@ -27,10 +27,8 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         step = better.join(further, "component", "left")
         step = scratch.store(step.select("node", "old", F.least("component", "further").alias("component")))
-        changed = not step.filter("old != component").isEmpty()
-        scratch.drop(labels)
-        labels = step.select("node", "component")
-        if not changed:
+        if step.filter("old != component").isEmpty():
+            scratch.drop(step, edges)
             return labels
-        labels = scratch.store(labels)
-        scratch.drop(step)
+        scratch.drop(labels)
+        labels = scratch.replace(step, step.select("node", "component"))

@@ -18,7 +18,7 @@ missed: every pair of a group is compared, connected or ruled out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ _CHUNK = 1 << 14
 #: Prefix n-grams are matched on so many bits of their hash; a chance match only costs a comparison.
 _TOKEN_SHIFT = np.uint64(20)
 
+#: A common n-gram's documents are ranked in so many parts.
+_PARTS = 64
+
 #: Keys that turn n-gram hashes into further global orders.
 ORDERS = (0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93)
 
@@ -123,53 +126,68 @@ def _postings(docs: DataFrame, n_words: int, percent: int, frequency: np.ndarray
     return docs.mapInArrow(post, "token long, doc long, n long, at long")
 
 
-def _sets(docs: DataFrame, n_words: int) -> DataFrame:
-    """(doc, grams): each document's sorted n-gram hashes."""
+def order_prefixes(grams: np.ndarray, percent: int) -> np.ndarray:
+    """For every further order the first n-grams of a set, by 32 bits of their rank; one row per order."""
+    k = prefix_length(len(grams), percent)
+    ranked = [grams * np.uint64(order) for order in ORDERS]
+    return np.stack([np.partition(r, k - 1)[:k] >> np.uint64(32) for r in ranked]).astype("<u4")
+
+
+def _sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """(doc, grams, prefixes): each document's sorted n-gram hashes, and the first ones under the further orders."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_SPACE)
         for batch in batches:
             for row, end, data, offsets in text_slices(batch["text"]):
-                grams = [s.tobytes() for s in shingle_hashes(hasher(data, offsets), n_words)]
-                yield pa.RecordBatch.from_arrays([batch["doc"][row:end], pa.array(grams, pa.binary())], names=["doc", "grams"])
+                found = shingle_hashes(hasher(data, offsets), n_words)
+                grams = pa.array([s.tobytes() for s in found], pa.binary())
+                prefixes = pa.array([order_prefixes(s, percent).tobytes() if len(s) else b"" for s in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc"][row:end], grams, prefixes], names=["doc", "grams", "prefixes"])
+
+    return docs.mapInArrow(sets, "doc long, grams binary, prefixes binary")
+
 
-    return docs.mapInArrow(sets, "doc long, grams binary")
+def share_prefixes(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets have a first n-gram in common under every further order."""
+    x, y = a.reshape(len(ORDERS), -1), b.reshape(len(ORDERS), -1)
+    return all(np.isin(p, q).any() for p, q in zip(x, y, strict=True))
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted n-gram sets are alike: length filter, prefix filter under every further order, then the count."""
+    """Whether two sorted n-gram sets are alike: by their lengths, then by counting what they share."""
     small, large = sorted((len(a), len(b)))
     if 100 * small < percent * large:
         return False
-    for order in ORDERS:
-        x, y = a * np.uint64(order), b * np.uint64(order)
-        p, q = prefix_length(len(a), percent), prefix_length(len(b), percent)
-        x = np.partition(x, p - 1)[:p] if p < len(x) else x
-        y = np.partition(y, q - 1)[:q] if q < len(y) else y
-        if not np.isin(x, y).any():
-            return False
     at = np.searchsorted(b, a)
     common = int((b[np.minimum(at, len(b) - 1)] == a).sum())
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
+def _pairs_that(test: Callable[[np.ndarray, np.ndarray], bool], pairs: DataFrame, sets: DataFrame, column: str, kind: type) -> DataFrame:
+    """The pairs (a, b) whose documents pass a test of one column of ``sets``."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch["left"], batch["right"]
-            keep = [
-                linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                for x, y in zip(left, right, strict=True)
-            ]
+            both = zip(batch["left"], batch["right"], strict=True)
+            keep = [test(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)) for x, y in both]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("left")), "a")
-    joined = joined.join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("right")), "b")
+    joined = pairs.join(sets.select(F.col("doc").alias("a"), F.col(column).alias("left")), "a")
+    joined = joined.join(sets.select(F.col("doc").alias("b"), F.col(column).alias("right")), "b")
     return joined.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) whose sets are alike.
+
+    Whole sets are fetched only for pairs that share a prefix n-gram under
+    every order.
+    """
+    candidates = scratch.store(_pairs_that(share_prefixes, pairs, sets, "prefixes", np.uint32))
+    return scratch.replace(candidates, _pairs_that(lambda a, b: linked(a, b, percent), candidates, sets, "grams", np.uint64))
+
+
 def near_duplicate_components(
     docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -184,71 +202,95 @@ def near_duplicate_components(
     links with nothing, and rows that repeat a key count as one document.
     Sets are compared by 64-bit hashes of their n-grams.
     """
-    scratch = Scratch(docs.sparkSession)
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+        found = _components(rows, n_words, percent, scratch)
+        result = found.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+        return Scratch(docs.sparkSession).store(result)
+
+
+def _components(rows: DataFrame, n_words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """(doc, n, component) of every row of (doc, text); rows that link with nothing may have no component."""
     known = rows.filter("doc is not null")
     profile = scratch.store(_profile(rows, n_words))
-    members = profile.filter("chunk is null").select("doc", "n", "digest")
+    frequency = _frequencies(profile)
+    members = scratch.replace(profile, profile.filter("chunk is null").select("doc", "n", "digest"))
     # Documents with equal sets are one node, named by the smallest of them.
-    classes = scratch.store(members.filter("doc is not null and n > 0").groupBy("digest").agg(F.min("doc").alias("node")))
+    classes = members.filter("doc is not null and n > 0").groupBy("digest").agg(F.min("doc").alias("node"))
+    classes = scratch.store(classes)
     nodes = scratch.store(members.join(classes, "digest").select("doc", "node").distinct())
+    scratch.drop(classes)
 
-    postings = scratch.store(_postings(known, n_words, percent, _frequencies(profile)))
+    postings = scratch.store(_postings(known, n_words, percent, frequency))
     shared = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
     shared = scratch.store(shared.select("token"))
-    groups = postings.join(shared, "token").join(nodes, "doc").select("token", "node", "n", "at").distinct()
-    groups = scratch.store(groups)
+    groups = scratch.store(postings.join(shared, "token").join(nodes, "doc").select("token", "node", "n", "at").distinct())
     scratch.drop(postings, shared)
 
     wanted = groups.select(F.col("node").alias("doc")).distinct()
-    sets = scratch.store(_sets(known.join(wanted, "doc", "left_semi"), n_words))
+    sets = scratch.store(_sets(known.join(wanted, "doc", "left_semi"), n_words, percent))
     links = _link_groups(groups, sets, percent, scratch)
-
+    scratch.drop(sets)
     labels = smallest_reachable(links, scratch)
     found = nodes.join(labels, "node", "left").select("doc", F.coalesce("component", "node").alias("component"))
     found = scratch.store(found.groupBy("doc").agg(F.min("component").alias("component")))
-    result = members.join(found, "doc", "left")
-    return result.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+    return members.join(found, "doc", "left")
+
+
+def _first_of_each(groups: DataFrame, width: int) -> DataFrame:
+    """The ``width`` documents of every token with the longest reach, with their place.
+
+    A common token's documents are first ranked in parts, so none has them
+    all in one task.
+    """
+    order = [F.desc("reach"), "node"]
+    part = F.row_number().over(Window.partitionBy("token", F.pmod(F.xxhash64("node"), F.lit(_PARTS))).orderBy(*order))
+    few = groups.withColumn("place", part).filter(F.col("place") <= width)
+    return few.withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy(*order))).filter(F.col("place") <= width)
 
 
 def _link_groups(groups: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links that connect all alike documents sharing a token; ``groups`` is (token, node, n, at).
+    """Links that connect all alike documents sharing a token; ``groups`` is (token, node, n, at) and is removed.
 
     Two sets of n and m n-grams need percent / (100 + percent) * (n + m) in
     common.  A set whose first common n-gram stands at place ``at`` shares
     at most n - at of them, so its partner has at most ``reach`` n-grams.
     """
     reach = F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent) - F.col("n")
-    groups = groups.withColumn("reach", reach)
+    reaching = groups.withColumn("reach", reach)
     central = F.min(F.struct("at", "node", "n", "reach")).alias("pivot")
-    pivots = groups.groupBy("token").agg(central, F.max("node").alias("last"), F.min("node").alias("first"))
+    pivots = reaching.groupBy("token").agg(central, F.max("node").alias("last"), F.min("node").alias("first"))
     pivots = scratch.store(pivots.filter("first != last").select("token", "pivot"))
-    rest = groups.join(pivots, "token").filter("node != pivot.node")
-    rest = scratch.store(rest.withColumn("near", (F.col("n") <= F.col("pivot.reach")) & (F.col("pivot.n") <= F.col("reach"))))
+    rest = reaching.join(pivots, "token").filter("node != pivot.node")
+    rest = scratch.replace(groups, rest.withColumn("near", (F.col("n") <= F.col("pivot.reach")) & (F.col("pivot.n") <= F.col("reach"))))
+    scratch.drop(pivots)
     pairs = rest.filter("near").select(F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")).distinct()
-    links = scratch.store(_verify(pairs, sets, percent))
-    rest = rest.select("token", "node", "n", "reach")
+    links = _verify(pairs, sets, percent, scratch)
     width = 4
     while True:
         labels = smallest_reachable(links, scratch)
-        rest = rest.join(labels, "node", "left").select("token", "node", "n", "reach", F.coalesce("component", "node").alias("component"))
-        rest = scratch.store(rest)
+        labelled = rest.select("token", "node", "n", "reach").join(labels, "node", "left").select("token", "node", "n", "reach", F.coalesce("component", "node").alias("component"))
+        rest = scratch.replace(rest, labelled)
+        scratch.drop(labels)
         # A document that reaches not even the smallest of its group, or is beyond the reach of all, has no partner left.
-        limits = rest.groupBy("token").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
-        rest = scratch.store(rest.join(scratch.store(limits), "token").filter("reach >= least and n <= most").drop("least", "most"))
         # The pivots compared so far are gone; a token is settled once the others lie in one component.
+        limits = rest.groupBy("token").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+        limits = scratch.store(limits)
+        rest = scratch.replace(rest, rest.join(limits, "token").filter("reach >= least and n <= most").drop("least", "most"))
         split = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        split = scratch.store(split.select("token"))
+        split = scratch.replace(limits, split.select("token"))
         if split.isEmpty():
+            scratch.drop(rest, split)
             return links
-        place = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("reach"), "node"))
-        rest = scratch.store(rest.join(split, "token").withColumn("place", place))
-        chosen = rest.filter(F.col("place") <= width)
-        chosen = chosen.select("token", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "place", "n", "reach")])
-        apart = (F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a"))
+        rest = scratch.replace(rest, rest.join(split, "token"))
+        chosen = scratch.replace(split, _first_of_each(rest, width))
+        few = chosen.select("token", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "reach")])
+        later = F.expr("reach < reach_a or (reach = reach_a and node > node_a)")
         near = (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach"))
-        pairs = rest.join(chosen, "token").filter(apart & near)
+        pairs = rest.join(few, "token").filter(later & (F.col("component") != F.col("component_a")) & near)
         pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
-        links = scratch.store(links.unionByName(_verify(pairs, sets, percent)))
-        rest = rest.filter(F.col("place") > width).select("token", "node", "n", "reach")
+        more = _verify(pairs, sets, percent, scratch)
+        links = scratch.replace(links, links.unionByName(more))
+        rest = scratch.replace(rest, rest.join(chosen.select("token", "node"), ["token", "node"], "left_anti"))
+        scratch.drop(more, chosen)
         width *= 4

@@ -18,7 +18,8 @@ class Scratch:
     not the whole job, and they let Spark split skewed joins, which it
     cannot do when a side is an aggregate.  A result may still read its
     tables lazily after the call, so the folder goes when the application
-    ends; ``drop`` removes a table earlier.
+    ends; ``drop`` removes a table earlier, and a ``with`` block removes all
+    its tables at its end.
     """
 
     def __init__(self, spark: SparkSession):
@@ -27,6 +28,14 @@ class Scratch:
         self._paths: dict[int, str] = {}
         atexit.register(self._remove_all)
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._paths.clear()
+        self._remove(self.root)
+        atexit.unregister(self._remove_all)
+
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the stored table."""
         path = f"{self.root}/{uuid.uuid4().hex}"
@@ -35,6 +44,12 @@ class Scratch:
         self._paths[id(stored)] = path
         return stored
 
+    def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store a table that is made from another one, and remove that one."""
+        stored = self.store(new)
+        self.drop(old)
+        return stored
+
     def drop(self, *stored: DataFrame) -> None:
         """Remove tables of this folder that no later step reads."""
         for df in stored:
