@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_hand_on_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # Extra columns with names that the stages use themselves.
+    docs = docs.withColumns({c: F.lit(7) for c in ("target", "part", "copies", "taken", "source_size", "keep", "removed_lines", "size", "shard")})
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, folder)

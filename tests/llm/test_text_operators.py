@@ -14,6 +14,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from txlens.llm import license_scan, line_dedup, ngram_join, packing, personal_data, quality, vector_search
+from txlens.llm.components import smallest_reachable
+from txlens.llm.scratch import Scratch
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -175,8 +177,11 @@ def test_quality_on_held_out_documents(spark):
     assert len(rows) == 902
     right = [r.keep == (kinds[r.doc_id] == "good") for r in rows if r.doc_id is not None and r.doc_id >= 600]
     assert np.mean(right) > 0.95
-    with pytest.raises(ValueError):
-        quality.fit_quality_model(docs, labels.limit(0))
+    # Without labels of both kinds nothing is learnt and nothing goes.
+    assert quality.fit_quality_model(docs, labels.limit(0)) is None
+    assert quality.fit_quality_model(docs.limit(0), labels) is None
+    unscored = quality.score_quality(docs.limit(3), None).collect()
+    assert [(r.keep, r.keep_probability) for r in unscored] == [(True, None)] * 3
 
 
 def test_every_telling_word_counts():
@@ -184,5 +189,59 @@ def test_every_telling_word_counts():
     label = np.arange(4000) % 2
     # Made-up word numbers: 500 telling words stand in bad documents only, each in about 40 of them.
     words = [np.unique(rng.integers(1000, 9000, 30) if good else np.append(rng.integers(0, 500, 10), rng.integers(1000, 9000, 20))) for good in label]
-    model = quality.co_train(words, np.ones((4000, 1), dtype=np.float32), label)
-    assert np.mean(model.word_weights[:500] < 0) > 0.8
+    first = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+    sample = quality.LabelledDocuments(np.concatenate(words).astype(np.int32), first, np.ones((4000, 1), dtype=np.float32), label.astype(np.int8))
+    chosen = sample.telling_words(np.ones(4000, dtype=bool), least_z=4.5)
+    weights = quality.fit_logistic(sample.presence(chosen), label, np.ones(4000), 0.3)
+    assert len(chosen) > 450 and np.mean(weights[:-1][chosen < 500] < 0) > 0.95
+
+
+def test_a_view_teaches_only_what_it_sees():
+    chance = np.array([0.99] * 50 + [0.01] * 50)
+    # It calls half of the bad documents good.
+    label = np.array([1, 0] * 25 + [0] * 50)
+    assert quality.trusted_claims(chance, label, 0.97) == (True, False)
+
+
+def test_unlabelled_documents_teach_new_words(spark):
+    rng = random.Random(2)
+    # Made-up texts: bad pages shout in symbols, and nearly all hold a word that no labelled one has.
+    bad = [rng.random() < 0.5 for _ in range(6000)]
+    texts = [prose(rng, 30) + (" ###!!! $$$" * 30 + (" vrimble" if i >= 3000 else " moop") if b else "") for i, b in enumerate(bad)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(not b), 0) for i, b in enumerate(bad[:3000])], "doc_id long, quality int, toxic int")
+    asked = spark.createDataFrame([(0, "quiet vrimble words", "en", "s1", 9), (1, "quiet words", "en", "s1", 9)], DOCS)
+    scores = {}
+    for rounds in (0, 2):
+        model = quality.fit_quality_model(docs, labels, rounds=rounds)
+        with_word, without = (r.text_score for r in quality.score_quality(asked, model).orderBy("doc_id").collect())
+        scores[rounds] = without - with_word
+    assert scores[0] == 0 and scores[2] > 0.01
+
+
+def test_near_duplicates_leave_no_tables_behind(spark):
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.glob("corpus-*"))
+    texts = [prose(random.Random(i // 3), 40) + f" end{i}" for i in range(30)]
+    groups = ngram_join.near_duplicate_components(documents(spark, texts))
+    assert groups.select("component_id").distinct().count() == 10
+    # Only the result's own table stays until the application ends.
+    assert [len(list(new.iterdir())) for new in set(root.glob("corpus-*")) - before] == [1]
+
+
+def test_groups_of_one_common_ngram_are_told_apart_over_rounds(spark):
+    rng = random.Random(17)
+    texts = []
+    for _ in range(14):
+        base = prose(rng, 60).split(" ")
+        for _ in range(6):
+            copy = list(base)
+            copy[rng.randrange(60)] = "edit" + str(rng.random())
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    with Scratch(spark) as scratch:
+        sets = scratch.store(ngram_join._sets(docs, 4, 70))
+        # As if all documents had their first n-gram in common.
+        groups = scratch.store(docs.selectExpr("1L as token", "doc as node", "57L as n", "0L as at"))
+        labels = smallest_reachable(ngram_join._link_groups(groups, sets, 70, scratch), scratch)
+        assert {r.node: r.component for r in labels.collect()} == {i: i // 6 * 6 for i in range(len(texts))}

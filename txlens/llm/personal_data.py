@@ -65,7 +65,8 @@ def pattern_spans(text: str) -> list[Span]:
         if run.end() - run.start() < 7:
             continue
         for m in _IP.finditer(text, *run.span()):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            # Leading zeros are cut first: a part may have more digits than can be read as a number.
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.group().split("."))):
                 found.append(("ip", *m.span()))
         for m in _CARD.finditer(text, *run.span()):
             digits = _digits(m.group())
