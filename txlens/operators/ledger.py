@@ -22,6 +22,9 @@ def customer_statement(customers: DataFrame, accounts: DataFrame, transfers: Dat
     Missing text and times read 'N/A' and a missing amount 0.00; the time
     is shown as 'yyyy-MM-dd HH:mm:ss' text.  Newest transfer first, missing
     times last.
+
+    Accounts with transfers meet them in an inner join, whose busy senders
+    Spark can split over tasks; an outer join would keep each in one.
     """
     c = customers.select("customer_id", F.col("name").alias("customer"))
     a = accounts.select("customer_id", "account_id", "account_type")
@@ -31,7 +34,10 @@ def customer_statement(customers: DataFrame, accounts: DataFrame, transfers: Dat
         F.col("amount").alias("_amount"),
         F.col("status").alias("_status"),
     )
-    joined = c.join(a, "customer_id", "left").join(t, "account_id", "left")
+    owned = c.join(a, "customer_id", "left")
+    senders = t.select("account_id").distinct()
+    silent = owned.join(senders, "account_id", "left_anti")
+    joined = owned.join(t, "account_id").unionByName(silent, allowMissingColumns=True)
     ts_text = F.left(F.col("_ts").cast("timestamp_ntz").cast("string"), F.lit(19))
     return joined.orderBy(F.col("_ts").desc_nulls_last()).select(
         "customer",
