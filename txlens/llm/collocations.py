@@ -15,6 +15,8 @@ first, then pairs of frequent words, then longer phrases of frequent pairs.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -161,17 +163,28 @@ def _exact_counts(docs: DataFrame, threshold: int, longest: int, marks: HashMark
     """(lang, phrase, n): how often marked phrases occur, from ``threshold`` on; a null phrase counts all words of a language."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
     names = ["slot", "phrases", "counts", "texts"]
-    schema = "slot int, phrases binary, counts binary, texts array<string>"
+    schema = "slot int, phrases binary, counts binary, texts binary"
 
-    def rows(keys: np.ndarray, counts: np.ndarray, texts: list[str] | None = None) -> pa.RecordBatch:
-        parts = _by_slot(keys, slots)
-        columns = [
-            pa.array([i for i, _ in parts], pa.int32()),
-            pa.array([_packed(keys[part]) for _, part in parts], pa.binary()),
-            pa.array([_packed(counts[part].astype(np.int64)) for _, part in parts], pa.binary()),
-            pa.array([texts and texts[part] for _, part in parts], pa.list_(pa.string())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, names=names)
+    def batch_of(rows: list[tuple[int, bytes, bytes, bytes | None]]) -> pa.RecordBatch:
+        columns = [[row[i] for row in rows] for i in range(4)]
+        types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    def counted(block: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(block), return_counts=True)
+        return batch_of([(i, _packed(keys[part]), _packed(counts[part].astype(np.int64)), None) for i, part in _by_slot(keys, slots)])
+
+    def told(texts: list[str]) -> bytes:
+        return zlib.compress(json.dumps(texts, ensure_ascii=False).encode(), 6)
+
+    def named_as(keys: np.ndarray, texts: list[str]) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        rows = []
+        for i, part in _by_slot(keys[order], slots):
+            # In the order of the alphabet, phrases share their beginnings and compress well.
+            places = sorted(order[part].tolist(), key=texts.__getitem__)
+            rows.append((i, _packed(keys[places]), b"", told([texts[k] for k in places])))
+        return batch_of(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WORD_BYTES)
@@ -200,29 +213,27 @@ def _exact_counts(docs: DataFrame, threshold: int, longest: int, marks: HashMark
                         words = data[a:b].tobytes().lower().replace(b"\t", b" ").split(b" ")
                         new_texts.append(f"{langs[text]}\t{b' '.join(filter(None, words)).decode(errors='replace')}")
                 if size >= BLOCK:
-                    yield rows(*np.unique(np.concatenate(block), return_counts=True))
+                    yield counted(block)
                     block, size = [none], 0
-        yield rows(*np.unique(np.concatenate(block), return_counts=True))
-        keys = np.concatenate(new_keys)
-        order = np.argsort(keys)
-        yield rows(keys[order], np.zeros(len(keys)), [new_texts[i] for i in order])
-        words = _packed(np.array(list(totals.values()), dtype=np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([b""]), pa.array([words]), pa.array([list(totals)], pa.list_(pa.string()))], names=names)
+        yield counted(block)
+        yield named_as(np.concatenate(new_keys), new_texts)
+        yield batch_of([(-1, b"", _packed(np.array(list(totals.values()), dtype=np.int64)), told(list(totals)))])
 
     def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         totals: dict[str, int] = {}
         texts: dict[int, str] = {}
         for batch in batches:
-            for phrases, counts, told in zip(batch["phrases"], batch["counts"], batch["texts"].to_pylist(), strict=True):
+            for phrases, counts, packed in zip(batch["phrases"], batch["counts"], batch["texts"].to_pylist(), strict=True):
                 counts = _unpacked(counts, np.int64)
+                names = json.loads(zlib.decompress(packed)) if packed else None
                 if key[0].as_py() < 0:
-                    for lang, n in zip(told, counts.tolist(), strict=True):
+                    for lang, n in zip(names, counts.tolist(), strict=True):
                         totals[lang] = totals.get(lang, 0) + n
-                elif told is None:
+                elif names is None:
                     summary = merge_summaries(summary, (_unpacked(phrases, np.uint64), counts, 0), 1 << 62)
                 else:
-                    texts.update(zip(_unpacked(phrases, np.uint64).tolist(), told, strict=True))
+                    texts.update(zip(_unpacked(phrases, np.uint64).tolist(), names, strict=True))
         often = summary[1] >= threshold
         found = [texts[k].rsplit("\t", 1) for k in summary[0][often].tolist()]
         columns = [
