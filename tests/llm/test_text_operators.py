@@ -64,8 +64,9 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
     for i, t in enumerate(texts):
         words = (t or "").split()
         for a in range(len(words) - 29):
-            if seen.setdefault(tuple(words[a : a + 30]), (i, a)) != (i, a):
-                gone[i].update(range(a, a + 30))
+            doc, first = seen.setdefault(tuple(words[a : a + 30]), (i, a))
+            if (doc, first) != (i, a):
+                gone[i].update(range(max(a, first + 30) if doc == i else a, a + 30))
     for i, t in enumerate(texts):
         n, left, lines = 0, [], 0
         for line in (t or "").split("\n"):
@@ -81,13 +82,16 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
 def test_repeated_passage_inside_longer_lines_goes_to_the_word(spark):
     rng = random.Random(9)
     passage, short, a, b, c = (prose(rng, n) for n in (50, 49, 70, 30, 20))
-    texts = [f"{a} {passage} first", f"  {b}\tone {passage} two  {c}\n\nend", f"three {passage.replace(' ', chr(10), 1)} four", f"x {short} y", f"z {short} v", "la " * 60]
+    texts = [f"{a} {passage} first", f"  {b}\tone {passage} two  {c}\n\nend", f"three {passage.replace(' ', chr(10), 1)} four", f"x {short} y", f"z {short} v", "la " * 60, "a b c\n" * 40, "la " * 70]
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
     assert got[0].text == texts[0]
     assert got[1].text == f"  {b}\tone two  {c}\n\nend" and (got[1].removed_lines, got[1].removed_words) == (0, 50)
     assert got[2].text == "three\nfour"
     assert [got[i].text for i in (3, 4)] == texts[3:5]
-    assert got[5].text == "la" and got[5].removed_words == 59
+    # A passage that overlaps itself keeps its first 50 words; a later document loses all of them.
+    assert got[5].text == " ".join(["la"] * 50) and got[5].removed_words == 10
+    assert got[6].text == "a b c\n" * 16 + "a b" and got[6].removed_words == 70
+    assert got[7].text == "" and got[7].removed_words == 70
 
 
 def test_packing_is_an_exact_round_trip(spark):

@@ -115,15 +115,18 @@ def suffix_table(docs: DataFrame, min_words: int, marks: np.ndarray) -> DataFram
     return docs.mapInArrow(suffixes, "name long, doc long, digest long, start int")
 
 
-def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_copies(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Of sorted suffixes those that have an equal one before them, then the first suffix and the first equal to the last one.
 
-    The last two have an ``edge``, which orders them over all partitions.
+    ``shared`` counts the words that a suffix has in common with its first
+    copy in the same text; they stay.  The last two suffixes have an
+    ``edge``, which orders them over all partitions.
     """
     columns = ["name", "doc", "digest", "start"]
 
-    def rows(table: np.ndarray, edge: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in table[:3]], pa.array(table[3].astype(np.int32)), edge], names=[*columns, "edge"])
+    def rows(table: np.ndarray, shared: np.ndarray, edge: pa.Array) -> pa.RecordBatch:
+        numbers = [pa.array(c.astype(np.int32)) for c in (table[3], shared)]
+        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in table[:3]], *numbers, edge], names=[*columns, "shared", "edge"])
 
     head = lead = None
     for batch in batches:
@@ -136,38 +139,47 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         groups = np.flatnonzero(np.diff(table[0], prepend=table[0, 0]) != 0)
         groups = np.concatenate([[0], groups])
         leads = np.repeat(groups, np.diff(np.append(groups, table.shape[1])))
-        later = table[:, (table != table[:, leads]).any(axis=0)]
+        firsts = table[:, leads]
+        same_text = (table[1:3] == firsts[1:3]).all(axis=0)
+        shared = np.where(same_text, np.maximum(firsts[3] + min_words - table[3], 0), 0)
+        later = (table != firsts).any(axis=0)
         lead = table[:, groups[-1:]]
-        yield rows(later, pa.nulls(later.shape[1], pa.int32()))
+        yield rows(table[:, later], shared[later], pa.nulls(int(later.sum()), pa.int32()))
     if head is not None:
         part = TaskContext.get().partitionId()
-        yield rows(np.concatenate([head, lead], axis=1), pa.array([2 * part, 2 * part + 1], pa.int32()))
+        yield rows(np.concatenate([head, lead], axis=1), np.zeros(2), pa.array([2 * part, 2 * part + 1], pa.int32()))
 
 
 def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """(doc, digest, start): passages of ``min_words`` words, by their first word, that repeat an earlier one."""
+    """(doc, digest, start, shared): passages of ``min_words`` words, by their first word, that repeat an earlier one.
+
+    The first ``shared`` words of a passage belong to the earlier one too.
+    """
     order = ["name", "doc", "digest", "start"]
     suffixes = scratch.store(suffix_table(docs, min_words, repeated_anchors(docs, min_words)))
     # Places are part of the order, so suffixes with equal names may lie in several partitions.
     array = suffixes.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
-    found = scratch.store(array.mapInArrow(_later_copies, "name long, doc long, digest long, start int, edge int"))
+    later = array.mapInArrow(lambda batches: _later_copies(batches, min_words), "name long, doc long, digest long, start int, shared int, edge int")
+    found = scratch.store(later)
     scratch.drop(suffixes)
     # Two edges per partition; a partition's first suffix may have its equals in those before.
     edges = found.filter("edge is not null").orderBy("edge").collect()
     lead, more = None, []
     for head, last in zip(edges[::2], edges[1::2], strict=True):
         if lead and head["name"] == lead["name"] and head[1:4] != lead[1:4]:
-            more.append(tuple(head[1:4]))
+            overlap = lead["start"] + min_words - head["start"] if head[1:3] == lead[1:3] else 0
+            more.append((*head[1:4], max(overlap, 0)))
         if not lead or last["name"] != lead["name"]:
             lead = last
-    places = found.filter("edge is null").select(*order[1:])
+    places = found.filter("edge is null").select(*order[1:], "shared")
     return places.unionByName(docs.sparkSession.createDataFrame(more, places.schema))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Delete later copies of repeated passages of at least ``min_words`` words; all rows stay.
 
-    A passage may begin and end inside lines.  The first copy, by key, stays.
+    A passage may begin and end inside lines.  The first copy, by key, stays,
+    also where a passage overlaps its own repetition.
     Passages are equal when their words are, however they are spaced.  A line
     that loses all its words goes, with the lines without words after it.
     ``text`` is replaced where words were deleted, and ``removed_lines`` and
@@ -182,7 +194,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_
     ]
     found = repeated_passages(docs.select(*identity, F.col(text).alias("text")), min_words, scratch)
     # A document's passages are bounded by its words.
-    cuts = scratch.store(found.groupBy("doc", "digest").agg(F.collect_list("start").alias("cuts")))
+    cuts = scratch.store(found.groupBy("doc", "digest").agg(F.collect_list(F.struct("start", "shared")).alias("cuts")))
     carried = [c for c in docs.columns if c.lower() not in ("removed_lines", "removed_words")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *identity)
     joined = rows.join(cuts, ["doc", "digest"], "left").select("row.*", F.col("cuts").alias("_cuts"))
@@ -190,9 +202,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, words = batch[text].to_pylist(), [0] * len(batch), [0] * len(batch)
-            for i, starts in enumerate(batch["_cuts"]):
-                if starts.is_valid:
-                    texts[i], lines[i], words[i] = delete_passages(texts[i], starts.values.to_numpy(), min_words)
+            for i, cuts in enumerate(batch["_cuts"]):
+                if cuts.is_valid:
+                    starts, shared = (part.to_numpy() for part in cuts.values.flatten())
+                    texts[i], lines[i], words[i] = delete_passages(texts[i], starts, shared, min_words)
             columns = [pa.array(texts, batch[text].type) if c == text else batch[c] for c in carried]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(words, pa.int64())], names=[*carried, "removed_lines", "removed_words"])
 
@@ -203,10 +216,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
-def delete_passages(text: str, starts: np.ndarray, size: int) -> tuple[str, int, int]:
-    """The text without the passages of ``size`` words from some words on, and how many whole lines and words went."""
+def delete_passages(text: str, starts: np.ndarray, shared: np.ndarray, size: int) -> tuple[str, int, int]:
+    """The text without the passages of ``size`` words from some words on, and how many whole lines and words went.
+
+    The first ``shared`` words of each passage are no reason to delete them.
+    """
     change = np.zeros(int(starts.max()) + size + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
+    np.add.at(change, starts + shared, 1)
     np.add.at(change, starts + size, -1)
     gone = np.cumsum(change) > 0
     kept, number, lines, deleting = [], 0, 0, False
