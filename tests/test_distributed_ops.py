@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from txlens.operators.graph import connected_components
-from txlens.operators.keys import assign_surrogate_keys
+from txlens.operators.keys import assign_ranks, assign_surrogate_keys
 from txlens.operators.sequence import with_previous_rows, with_previous_rows_by_window
 
 
@@ -56,6 +56,18 @@ def test_surrogate_keys_equal_row_number_at_any_partitioning(spark):
         assert got.select("id").distinct().count() == df.count()
 
 
+def test_ranks_equal_a_global_window_with_ties_and_nulls(spark):
+    rng = random.Random(5)
+    # A third of the rows tie on one value, others in small groups; some have none.
+    totals = [Decimal(7) if i % 3 == 0 else None if i % 17 == 0 else Decimal(rng.randrange(150)) / 4 for i in range(600)]
+    df = spark.createDataFrame([(f"City{i}", t) for i, t in enumerate(totals)], "city string, total decimal(12,2)")
+    expected = {f"City{i}": 1 + sum(o is not None and (t is None or o > t) for o in totals) for i, t in enumerate(totals)}
+    for parts in (1, 5):
+        got = assign_ranks(df.repartition(parts), "total", "place").collect()
+        assert len(got) == len(totals) and {r.city: r.place for r in got} == expected
+    assert assign_ranks(df.limit(0), "total").collect() == []
+
+
 def _union_find(edges):
     parent = {}
 

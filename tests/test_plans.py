@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from txlens.operators import integrity, ledger_checks, quality
+from txlens.operators.bronze import stamp_records
 from txlens.plans import queries
+from txlens.schemas import FEED_FIELDS
+from txlens.session import materialize
 
 # Jobs whose output has one row per transaction or per account.
 ROW_LEVEL_JOBS = [
@@ -19,6 +25,7 @@ ROW_LEVEL_JOBS = [
     "account_density_profile",
     "resolve_locations",
     "build_locations",
+    "city_ranking",
 ]
 
 
@@ -28,12 +35,38 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ROW_LEVEL_JOBS)
 def test_no_single_partition_exchange_of_rows(spark, sf001, name):
-    plan = _plan(getattr(queries, name)(spark, sf001))
-    # A single-partition exchange is allowed only under a one-row aggregate,
-    # never for windows over transaction or account rows.
-    for line in plan.splitlines():
-        if "SinglePartition" in line and "Exchange" in line:
-            assert "Window" not in plan.split(line)[0].splitlines()[-1]
+    assert not _windows_in_one_task(_plan(getattr(queries, name)(spark, sf001)))
+
+
+def _windows_in_one_task(plan: str) -> list[str]:
+    """Windows fed by a single-partition exchange, but for those over one row per partition."""
+    lines, found = plan.splitlines(), []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            above = next((p for p in reversed(lines[:i]) if "Sort [" not in p), "")
+            if "Window [" in above and "_part#" not in above:
+                found.append(above)
+    return found
+
+
+def test_a_window_over_all_rows_is_found(spark):
+    rows = spark.range(10).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _windows_in_one_task(_plan(rows))
+
+
+def test_each_table_is_scanned_once_for_all_its_rules(spark, sf001):
+    bronze = spark.read.parquet(f"{sf001}/bank_feed.parquet")
+    assert _plan(integrity.check_feed_domains(bronze)).count("FileScan") == 1
+    ledger = [spark.read.parquet(f"{sf001}/ledger_{t}.parquet") for t in ("customers", "accounts", "transfers")]
+    assert _plan(ledger_checks.check_ledger_domains(*ledger)).count("FileScan") <= 3
+
+
+def test_bronze_and_report_need_no_shuffle_of_stored_record_groups(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/bank_feed.parquet").select(*FEED_FIELDS, "source_file")
+    groups = materialize(quality.record_groups(feed), "test-groups")
+    assert "Exchange" not in _plan(stamp_records(quality.surviving_records(groups)))
+    assert "Exchange" not in _plan(quality.rejected_rows(feed, groups))
+    assert "hashpartitioning" not in _plan(quality.report_groups(groups))
 
 
 @pytest.mark.parametrize("name", ["classify_transactions", "business_hours_audit", "account_city_volume", "monthly_trend"])

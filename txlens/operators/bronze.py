@@ -60,5 +60,9 @@ def bronze_transactions(feed: DataFrame, loaded_at: dt.datetime | Column | None
     ``source_file`` is the smallest file name among the record's copies, so
     a rerun on the same input picks the same one.
     """
-    kept = feed.select(*FEED_FIELDS, "source_file").transform(clean_feed)
-    return kept.select(*FEED_FIELDS, "source_file", load_stamp(loaded_at).alias("loaded_at"))
+    return stamp_records(feed.select(*FEED_FIELDS, "source_file").transform(clean_feed), loaded_at)
+
+
+def stamp_records(records: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
+    """Bronze rows of cleaned, distinct records."""
+    return records.select(*FEED_FIELDS, "source_file", load_stamp(loaded_at).alias("loaded_at"))

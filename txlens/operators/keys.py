@@ -13,12 +13,35 @@ the partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txlens.session import shuffle_partitions
 
 
+def assign_ranks(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
+    """Add ``rank``: ``RANK()`` by ``value``, largest first and nulls last, without a one-partition window.
+
+    Rows are counted per distinct value first, so ties are one row however
+    many there are.  The distinct values are range-partitioned, and the
+    counts before each give its rank: those in its partition by a window,
+    those of earlier partitions from a table with one row per partition.
+    """
+    falling = F.col("_value").desc_nulls_last()
+    values = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = values.repartitionByRange(shuffle_partitions(df.sparkSession), falling).withColumn("_part", F.spark_partition_id())
+    inside = F.sum("_rows").over(_rows_before(Window.partitionBy("_part").orderBy(falling)))
+    sizes = ranged.groupBy("_part").agg(F.sum("_rows").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(_rows_before(Window.orderBy("_part"))), F.lit(0)).alias("_offset"))
+    ranks = ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(offsets), "_part")
+    ranks = ranks.select("_value", (F.col("_offset") + F.col("_inside") + 1).alias(rank))
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).select(*df.columns, rank)
+
+
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     order_by: list[str],
@@ -43,7 +66,7 @@ def assign_surrogate_keys(
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_size").over(_rows_before(Window.orderBy("_part"))),
             F.lit(0),
         ),
     ).select("_part", "_offset")

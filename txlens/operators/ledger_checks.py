@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.operators.integrity import TextLimit, check_foreign_key, check_not_null, check_primary_key
+from txlens.operators.integrity import TextLimit, check_foreign_key, check_not_null, check_primary_key, check_text_lengths
 
 CUSTOMERS, ACCOUNTS, TRANSFERS = "ledger_customers", "ledger_accounts", "ledger_transfers"
 
@@ -93,18 +93,8 @@ def check_ledger_foreign_keys(customers: DataFrame, accounts: DataFrame, transfe
 def check_ledger_domains(customers: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """(table_name, row_key, column_name, value) for texts longer than their declared length."""
     tables = {CUSTOMERS: customers, ACCOUNTS: accounts, TRANSFERS: transfers}
-    frames = []
-    for name, df in tables.items():
-        for lim in TEXT_LIMITS[name]:
-            frames.append(
-                df.filter(F.char_length(lim.column) > lim.max_chars).select(
-                    F.lit(name).alias("table_name"),
-                    F.col(KEYS[name]).cast("long").alias("row_key"),
-                    F.lit(lim.column).alias("column_name"),
-                    F.col(lim.column).alias("value"),
-                )
-            )
-    return _union_all(frames).distinct()
+    frames = [check_text_lengths(df, TEXT_LIMITS[name], name, KEYS[name]) for name, df in tables.items()]
+    return _union_all(frames).withColumn("row_key", F.col("row_key").cast("long")).distinct()
 
 
 def check_ledger_required(customers: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -28,15 +28,21 @@ def count_null_cells(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
     )
 
 
-def _record_groups(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
-    """Groups of identical records (nulls compare equal) with their sizes."""
-    return feed.groupBy(*fields).count()
+def record_groups(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
+    """Groups of records identical in ``fields`` (nulls compare equal) with ``copies``, their number of rows.
+
+    Other columns come as the smallest value of the group, so reruns agree.
+    Stored once, the groups feed the report, the rejected records and
+    bronze: all rules read only ``fields``, so copies pass or fail together.
+    """
+    others = [c for c in feed.columns if c not in fields]
+    return feed.groupBy(*fields).agg(*[F.min(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
 
 
 def count_duplicate_rows(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
     """One row: ``duplicate_rows``, copies beyond the first of each identical record."""
-    return _record_groups(feed, fields).agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicate_rows")
+    return record_groups(feed.select(*fields), fields).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("duplicate_rows")
     )
 
 
@@ -48,19 +54,19 @@ def count_negative_amounts(feed: DataFrame, amount: str = AMOUNT) -> DataFrame:
 def quality_report(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
     """The feed's quality figures as one row: rows read, null cells, duplicate rows, negative amounts.
 
-    Computed in one shuffle: records are grouped on the 16 fields with each
-    group's row count, null cells and negatives, then summed.  The three
-    figures are independent, so one row can add to all three.
+    The three figures are independent, so one row can add to all three.
     """
-    groups = feed.groupBy(*fields).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_negative_amount(amount)).alias("neg"),
-    )
+    return report_groups(record_groups(feed.select(*fields), fields), fields, amount)
+
+
+def report_groups(groups: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
+    """The quality report of a feed from its record groups."""
+    n = F.col("copies")
     return groups.agg(
-        F.sum("n").cast("long").alias("rows_read"),
-        F.sum(null_cells_expr(fields) * F.col("n")).cast("long").alias("null_cells"),
-        F.sum(F.col("n") - 1).cast("long").alias("duplicate_rows"),
-        F.sum("neg").cast("long").alias("negative_amounts"),
+        F.sum(n).cast("long").alias("rows_read"),
+        F.sum(null_cells_expr(fields) * n).cast("long").alias("null_cells"),
+        F.sum(n - 1).cast("long").alias("duplicate_rows"),
+        F.sum(F.when(is_negative_amount(amount), n)).cast("long").alias("negative_amounts"),
     ).select(*[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in
                ("rows_read", "null_cells", "duplicate_rows", "negative_amounts")])
 
@@ -98,7 +104,12 @@ def drop_duplicate_rows(feed: DataFrame, fields=FEED_FIELDS) -> DataFrame:
     return feed.groupBy(*fields).agg(*[F.min(c).alias(c) for c in others]).select(*feed.columns)
 
 
-def rejected_rows(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
+def surviving_records(groups: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
+    """The record groups that the cleaning keeps, each as one record."""
+    return groups.filter(is_readable_non_negative(amount) & is_complete(fields))
+
+
+def rejected_rows(feed: DataFrame, groups: DataFrame | None = None, fields=FEED_FIELDS, amount: str = AMOUNT) -> DataFrame:
     """Records the cleaning drops, with the first reason that drops them and how many rows.
 
     ``reason`` is 'negative_or_unreadable_amount', 'incomplete' or
@@ -106,7 +117,8 @@ def rejected_rows(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) ->
     one per row (``rows`` = 1).  Copies of a surviving record are reported
     once per record with ``rows`` = copies beyond the first: an aggregate,
     so a record copied millions of times is never gathered in one task.
-    Rejected ``rows`` plus bronze rows equal the feed's rows.
+    Rejected ``rows`` plus bronze rows equal the feed's rows.  ``groups`` are
+    the feed's record groups, if they are stored already.
     """
     amount_ok = is_readable_non_negative(amount)
     complete = is_complete(fields)
@@ -120,12 +132,10 @@ def rejected_rows(feed: DataFrame, fields=FEED_FIELDS, amount: str = AMOUNT) ->
         .select(*fields, *[F.col(c).cast("string").alias(c) for c in others], "reason")
         .withColumn("rows", F.lit(1).cast("long"))
     )
-    survivors = flagged.filter(F.col("reason").isNull())
-    dups = (
-        survivors.groupBy(*fields)
-        .agg(*[F.min(c).cast("string").alias(c) for c in others], (F.count(F.lit(1)) - 1).alias("rows"))
-        .filter(F.col("rows") > 0)
-        .withColumn("reason", F.lit("duplicate"))
+    groups = record_groups(feed, fields) if groups is None else groups
+    copied = surviving_records(groups, fields, amount).filter(F.col("copies") > 1)
+    dups = copied.select(
+        *fields, *[F.col(c).cast("string").alias(c) for c in others], F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("rows")
     )
     return dropped_early.unionByName(dups)
 

@@ -4,7 +4,7 @@ Grand totals are one-row aggregates joined back with a broadcast, which is
 safe because they have exactly one row; a window over the whole table
 (``OVER ()``) would move every group into one task.  Windows without a
 partition are used only over groups whose count is small by nature
-(cities, types, channels, months).
+(types, channels, months).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txlens.functions.calendar import elapsed
 from txlens.functions.formatting import half_up_divide, percent_string
 from txlens.functions.parse import read_wallclock
+from txlens.operators.keys import assign_ranks
 
 
 def _with_grand_total(df: DataFrame, column: str, alias: str) -> DataFrame:
@@ -66,8 +67,8 @@ def city_ranking(transactions: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(F.sum("amount").alias("total_amount"))
     )
-    rank = F.rank().over(Window.orderBy(F.col("total_amount").desc_nulls_last()))
-    return totals.withColumn("ranking", rank.cast("int")).orderBy("ranking")
+    ranked = assign_ranks(totals, "total_amount", "ranking")
+    return ranked.withColumn("ranking", F.col("ranking").cast("int")).orderBy("ranking")
 
 
 def _count_share(transactions: DataFrame, column: str) -> DataFrame:

@@ -43,20 +43,23 @@ def ingest_feed_to_bronze(
 
     Writes ``bronze.quality_report`` (one row, measured before cleaning),
     ``bronze.rejected`` (dropped records with their reason) and
-    ``bronze.transactions``.  Returns the stored bronze table.
+    ``bronze.transactions``.  Records are grouped once, into
+    ``bronze.staged_records``, and all three come from there.  Returns the
+    stored bronze table.
     """
     create_namespaces(feed.sparkSession)
     raw = feed.select(*FEED_FIELDS, "source_file")
-    warehouse.write(quality.quality_report(raw), "bronze", "quality_report")
-    warehouse.write(quality.rejected_rows(raw), "bronze", "rejected")
-    return warehouse.write(bronze_ops.bronze_transactions(raw, loaded_at), "bronze", "transactions")
+    records = warehouse.write(quality.record_groups(raw), "bronze", "staged_records")
+    warehouse.write(quality.report_groups(records), "bronze", "quality_report")
+    warehouse.write(quality.rejected_rows(raw, records), "bronze", "rejected")
+    return warehouse.write(bronze_ops.stamp_records(quality.surviving_records(records), loaded_at), "bronze", "transactions")
 
 
-def silver_findings(bronze: DataFrame, locations: DataFrame, accounts: DataFrame, typed: DataFrame, transactions: DataFrame) -> Findings:
+def silver_findings(bronze: DataFrame, locations: DataFrame, accounts: DataFrame, transactions: DataFrame) -> Findings:
     """Every check of the silver load: keys, domains, required columns and references."""
     return Findings(
         {
-            "transaction_keys": integrity.check_transaction_keys(typed),
+            "transaction_keys": integrity.check_transaction_keys(transactions),
             "feed_domains": integrity.check_feed_domains(bronze),
             "required_columns": integrity.check_silver_required(accounts, transactions),
             "foreign_keys": integrity.check_feed_foreign_keys(transactions, accounts, locations),
@@ -67,17 +70,17 @@ def silver_findings(bronze: DataFrame, locations: DataFrame, accounts: DataFrame
 def build_silver_layer(spark: SparkSession, warehouse: Warehouse, quarantine: bool = False) -> DataFrame:
     """Bronze to silver: locations, accounts and transactions, validated, each table replaced.
 
-    Locations and accounts are staged first (``silver.staged_<table>``).  By
-    default any finding fails the job before a table is replaced.  With
+    The tables are staged first (``silver.staged_<table>``), so no check
+    builds them again.  By default any finding fails the job before a table is replaced.  With
     ``quarantine`` the findings go to ``silver.quarantine_<check>`` and the
     tables are written as built.  Returns the stored silver transactions.
     """
     bronze = warehouse.read(spark, "bronze", "transactions")
     locations = warehouse.write(silver.build_locations(bronze), "silver", "staged_locations")
     accounts = warehouse.write(silver.build_accounts(bronze), "silver", "staged_accounts")
-    typed = silver.build_transactions(bronze)
-    transactions = silver.resolve_locations(typed, bronze, locations)
-    findings = silver_findings(bronze, locations, accounts, typed, transactions)
+    resolved = silver.resolve_locations(silver.build_transactions(bronze), bronze, locations)
+    transactions = warehouse.write(resolved, "silver", "staged_transactions")
+    findings = silver_findings(bronze, locations, accounts, transactions)
     if quarantine:
         for name, df in findings.frames.items():
             warehouse.write(df, "silver", f"quarantine_{name}")
