@@ -244,8 +244,9 @@ def test_groups_of_one_common_ngram_are_told_apart_over_rounds(spark):
             texts.append(" ".join(copy))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
     with Scratch(spark) as scratch:
-        sets = scratch.store(ngram_join._sets(docs, 4, 70))
+        prefixes = scratch.store(ngram_join._profile(docs, 4, 70)).filter("chunk is null")
+        documents = ngram_join._Documents(docs, prefixes, 4, 70)
         # As if all documents had their first n-gram in common.
         groups = scratch.store(docs.selectExpr("1L as token", "doc as node", "57L as n", "0L as at"))
-        labels = smallest_reachable(ngram_join._link_groups(groups, sets, 70, scratch), scratch)
+        labels = smallest_reachable(ngram_join._link_groups(groups, documents, scratch), scratch)
         assert {r.node: r.component for r in labels.collect()} == {i: i // 6 * 6 for i in range(len(texts))}

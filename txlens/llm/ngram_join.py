@@ -19,6 +19,7 @@ missed: every pair of a group is compared, connected or ruled out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.llm.components import smallest_reachable
+from txlens.llm.hash_marks import HashMarks
 from txlens.llm.scratch import Scratch
 from txlens.llm.text_words import NOT_SPACE, WordHasher, mix64, shingle_hashes, text_slices
 
@@ -47,14 +49,21 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _profile(docs: DataFrame, n_words: int) -> DataFrame:
-    """One pass over all texts: set size and digest of every document, and bucket counts of n-grams."""
+def order_prefixes(grams: np.ndarray, percent: int) -> np.ndarray:
+    """For every further order the first n-grams of a set, by 32 bits of their rank; one row per order."""
+    k = prefix_length(len(grams), percent)
+    ranked = [grams * np.uint64(order) for order in ORDERS]
+    return np.stack([np.partition(r, k - 1)[:k] >> np.uint64(32) for r in ranked]).astype("<u4")
+
+
+def _profile(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """One pass over all texts: every document's set size, digest and first n-grams under the further orders, and bucket counts."""
+    names = ["doc", "n", "digest", "prefixes", "chunk", "counts"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_SPACE)
         counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-        names = ["doc", "n", "digest", "chunk", "counts"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         for batch in batches:
             for row, end, data, offsets in text_slices(batch["text"]):
                 sets = shingle_hashes(hasher(data, offsets), n_words)
@@ -63,15 +72,16 @@ def _profile(docs: DataFrame, n_words: int) -> DataFrame:
                 counts += np.bincount((every >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(counts))
                 digests = [int(mix64(s).sum() + np.uint64(len(s))) if len(s) else None for s in sets]
                 digests = [d if d is None or d < 1 << 63 else d - (1 << 64) for d in digests]
+                prefixes = [order_prefixes(s, percent).tobytes() if len(s) else None for s in sets]
                 none = pa.nulls(end - row)
-                columns = [batch["doc"][row:end], pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), none, none]
+                columns = [batch["doc"][row:end], pa.array(sizes), pa.array(digests, pa.int64()), pa.array(prefixes, pa.binary()), none, none]
                 yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types, strict=True)], names=names)
         pieces = counts.reshape(-1, _CHUNK).astype("<i8")
         none = pa.nulls(len(pieces))
-        columns = [none, none, none, pa.array(range(len(pieces))), pa.array([p.tobytes() for p in pieces])]
+        columns = [none, none, none, none, pa.array(range(len(pieces))), pa.array([p.tobytes() for p in pieces])]
         yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return docs.mapInArrow(profile, "doc long, n long, digest long, chunk int, counts binary")
+    return docs.mapInArrow(profile, "doc long, n long, digest long, prefixes binary, chunk int, counts binary")
 
 
 def _frequencies(profile: DataFrame) -> np.ndarray:
@@ -126,26 +136,35 @@ def _postings(docs: DataFrame, n_words: int, percent: int, frequency: np.ndarray
     return docs.mapInArrow(post, "token long, doc long, n long, at long")
 
 
-def order_prefixes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """For every further order the first n-grams of a set, by 32 bits of their rank; one row per order."""
-    k = prefix_length(len(grams), percent)
-    ranked = [grams * np.uint64(order) for order in ORDERS]
-    return np.stack([np.partition(r, k - 1)[:k] >> np.uint64(32) for r in ranked]).astype("<u4")
+def _shared_postings(postings: DataFrame) -> DataFrame:
+    """The postings whose token another document has too, found by sorting; a token's documents may lie in several partitions."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = np.diff(batch["token"].to_numpy()) == 0
+            # The first and the last row may have their like in another batch, so they stay.
+            yield batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
+
+    return postings.repartitionByRange("token", "doc").sortWithinPartitions("token").mapInArrow(keep, postings.schema)
 
 
-def _sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """(doc, grams, prefixes): each document's sorted n-gram hashes, and the first ones under the further orders."""
+def _sets(docs: DataFrame, n_words: int, wanted: DataFrame) -> DataFrame:
+    """(doc, grams): sorted n-gram hashes of the documents in ``wanted``, and of few others.
+
+    Tasks know wanted documents by a bit table, so no text is shuffled.
+    """
+    marks = HashMarks()
+    marks.add(wanted.select(F.xxhash64("doc").alias("mark")), "mark")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_SPACE)
         for batch in batches:
+            batch = batch.filter(pa.array(marks.has(batch["mark"].to_numpy().view(np.uint64))))
             for row, end, data, offsets in text_slices(batch["text"]):
-                found = shingle_hashes(hasher(data, offsets), n_words)
-                grams = pa.array([s.tobytes() for s in found], pa.binary())
-                prefixes = pa.array([order_prefixes(s, percent).tobytes() if len(s) else b"" for s in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["doc"][row:end], grams, prefixes], names=["doc", "grams", "prefixes"])
+                grams = [s.tobytes() for s in shingle_hashes(hasher(data, offsets), n_words)]
+                yield pa.RecordBatch.from_arrays([batch["doc"][row:end], pa.array(grams, pa.binary())], names=["doc", "grams"])
 
-    return docs.mapInArrow(sets, "doc long, grams binary, prefixes binary")
+    return docs.select("doc", "text", F.xxhash64("doc").alias("mark")).mapInArrow(sets, "doc long, grams binary")
 
 
 def share_prefixes(a: np.ndarray, b: np.ndarray) -> bool:
@@ -178,14 +197,32 @@ def _pairs_that(test: Callable[[np.ndarray, np.ndarray], bool], pairs: DataFrame
     return joined.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) whose sets are alike.
+@dataclass(frozen=True)
+class _Documents:
+    """What a comparison reads: texts (doc, text), first n-grams (doc, prefixes), and when two sets are alike."""
 
-    Whole sets are fetched only for pairs that share a prefix n-gram under
-    every order.
-    """
-    candidates = scratch.store(_pairs_that(share_prefixes, pairs, sets, "prefixes", np.uint32))
-    return scratch.replace(candidates, _pairs_that(lambda a, b: linked(a, b, percent), candidates, sets, "grams", np.uint64))
+    texts: DataFrame
+    prefixes: DataFrame
+    n_words: int
+    percent: int
+
+    def alike(self, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+        """The pairs (a, b) whose sets are alike.
+
+        Whole sets are made only for documents of pairs that share a prefix
+        n-gram under every order.
+        """
+        percent = self.percent
+        # Stored pairs have a known size, so few of them are sent to the prefixes and not the other way round.
+        pairs = scratch.store(pairs)
+        candidates = scratch.replace(pairs, _pairs_that(share_prefixes, pairs, self.prefixes, "prefixes", np.uint32))
+        if candidates.isEmpty():
+            return candidates
+        ends = candidates.select(F.explode(F.array("a", "b")).alias("doc"))
+        sets = scratch.store(_sets(self.texts, self.n_words, ends))
+        links = scratch.replace(candidates, _pairs_that(lambda a, b: linked(a, b, percent), candidates, sets, "grams", np.uint64))
+        scratch.drop(sets)
+        return links
 
 
 def near_duplicate_components(
@@ -212,9 +249,9 @@ def near_duplicate_components(
 def _components(rows: DataFrame, n_words: int, percent: int, scratch: Scratch) -> DataFrame:
     """(doc, n, component) of every row of (doc, text); rows that link with nothing may have no component."""
     known = rows.filter("doc is not null")
-    profile = scratch.store(_profile(rows, n_words))
+    profile = scratch.store(_profile(rows, n_words, percent))
     frequency = _frequencies(profile)
-    members = scratch.replace(profile, profile.filter("chunk is null").select("doc", "n", "digest"))
+    members = scratch.replace(profile, profile.filter("chunk is null").select("doc", "n", "digest", "prefixes"))
     # Documents with equal sets are one node, named by the smallest of them.
     classes = members.filter("doc is not null and n > 0").groupBy("digest").agg(F.min("doc").alias("node"))
     classes = scratch.store(classes)
@@ -222,19 +259,14 @@ def _components(rows: DataFrame, n_words: int, percent: int, scratch: Scratch) -
     scratch.drop(classes)
 
     postings = scratch.store(_postings(known, n_words, percent, frequency))
-    shared = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low != high")
-    shared = scratch.store(shared.select("token"))
-    groups = scratch.store(postings.join(shared, "token").join(nodes, "doc").select("token", "node", "n", "at").distinct())
-    scratch.drop(postings, shared)
-
-    wanted = groups.select(F.col("node").alias("doc")).distinct()
-    sets = scratch.store(_sets(known.join(wanted, "doc", "left_semi"), n_words, percent))
-    links = _link_groups(groups, sets, percent, scratch)
-    scratch.drop(sets)
+    groups = scratch.replace(postings, _shared_postings(postings))
+    groups = scratch.replace(groups, groups.join(nodes, "doc").select("token", "node", "n", "at").distinct())
+    prefixes = members.filter("doc is not null and n > 0").select("doc", "prefixes")
+    links = _link_groups(groups, _Documents(known, prefixes, n_words, percent), scratch)
     labels = smallest_reachable(links, scratch)
     found = nodes.join(labels, "node", "left").select("doc", F.coalesce("component", "node").alias("component"))
     found = scratch.store(found.groupBy("doc").agg(F.min("component").alias("component")))
-    return members.join(found, "doc", "left")
+    return members.drop("prefixes").join(found, "doc", "left")
 
 
 def _first_of_each(groups: DataFrame, width: int) -> DataFrame:
@@ -249,13 +281,14 @@ def _first_of_each(groups: DataFrame, width: int) -> DataFrame:
     return few.withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy(*order))).filter(F.col("place") <= width)
 
 
-def _link_groups(groups: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _link_groups(groups: DataFrame, documents: _Documents, scratch: Scratch) -> DataFrame:
     """Links that connect all alike documents sharing a token; ``groups`` is (token, node, n, at) and is removed.
 
     Two sets of n and m n-grams need percent / (100 + percent) * (n + m) in
     common.  A set whose first common n-gram stands at place ``at`` shares
     at most n - at of them, so its partner has at most ``reach`` n-grams.
     """
+    percent = documents.percent
     reach = F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent) - F.col("n")
     reaching = groups.withColumn("reach", reach)
     central = F.min(F.struct("at", "node", "n", "reach")).alias("pivot")
@@ -265,7 +298,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int, scratch: Scra
     rest = scratch.replace(groups, rest.withColumn("near", (F.col("n") <= F.col("pivot.reach")) & (F.col("pivot.n") <= F.col("reach"))))
     scratch.drop(pivots)
     pairs = rest.filter("near").select(F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")).distinct()
-    links = _verify(pairs, sets, percent, scratch)
+    links = documents.alike(pairs, scratch)
     width = 4
     while True:
         labels = smallest_reachable(links, scratch)
@@ -289,7 +322,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int, scratch: Scra
         near = (F.col("n") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach"))
         pairs = rest.join(few, "token").filter(later & (F.col("component") != F.col("component_a")) & near)
         pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
-        more = _verify(pairs, sets, percent, scratch)
+        more = documents.alike(pairs, scratch)
         links = scratch.replace(links, links.unionByName(more))
         rest = scratch.replace(rest, rest.join(chosen.select("token", "node"), ["token", "node"], "left_anti"))
         scratch.drop(more, chosen)
