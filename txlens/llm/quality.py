@@ -179,8 +179,8 @@ class LabelledDocuments:
     def of(cls, rows: pa.Table) -> LabelledDocuments:
         """From (label, words, page), in an order that does not depend on how Spark read them."""
         digests = [zlib.crc32(w.as_buffer(), zlib.crc32(p.as_buffer())) for w, p in zip(rows["words"], rows["page"], strict=True)]
-        rows = rows.take(np.lexsort((digests, rows["label"].to_numpy())))
-        rows = rows.take(np.random.default_rng(5).permutation(len(rows)))
+        order = np.lexsort((digests, rows["label"].to_numpy()))
+        rows = rows.take(order[np.random.default_rng(5).permutation(len(rows))])
         words = [np.frombuffer(w.as_buffer(), np.int32) for w in rows["words"]]
         page = np.array([np.frombuffer(p.as_buffer(), np.float32) for p in rows["page"]]).reshape(-1, PAGE_FEATURES)
         first = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
