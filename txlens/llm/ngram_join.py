@@ -69,7 +69,7 @@ def _profile(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 sets = shingle_hashes(hasher(data, offsets), n_words)
                 sizes = np.array([len(s) for s in sets])
                 every = np.concatenate(sets)
-                counts += np.bincount((every >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(counts))
+                np.add.at(counts, (every >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), 1)
                 digests = [int(mix64(s).sum() + np.uint64(len(s))) if len(s) else None for s in sets]
                 digests = [d if d is None or d < 1 << 63 else d - (1 << 64) for d in digests]
                 prefixes = [order_prefixes(s, percent).tobytes() if len(s) else None for s in sets]
