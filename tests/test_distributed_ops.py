@@ -46,6 +46,12 @@ def test_previous_rows_spread_a_hot_key_over_partitions(spark):
     assert parts > 1
 
 
+def test_previous_rows_stay_in_the_jvm(spark):
+    df = spark.createDataFrame(_history_rows(), "transaction_id string, account_id string, ts timestamp_ntz, amount decimal(10,2)")
+    out = with_previous_rows(df, "account_id", ["ts", "transaction_id"], ["ts"], 2)
+    assert "MapInPandas" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_surrogate_keys_equal_row_number_at_any_partitioning(spark):
     rows = [(f"10.0.{i % 7}.{i % 11}", f"City{i % 13}") for i in range(500)]
     df = spark.createDataFrame(rows, "ip_address string, city string").distinct()
