@@ -10,7 +10,9 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txlens.llm import license_scan, line_dedup, ngram_join, packing, personal_data, quality, vector_search
@@ -250,3 +252,19 @@ def test_groups_of_one_common_ngram_are_told_apart_over_rounds(spark):
         groups = scratch.store(docs.selectExpr("1L as token", "doc as node", "57L as n", "0L as at"))
         labels = smallest_reachable(ngram_join._link_groups(groups, documents, scratch), scratch)
         assert {r.node: r.component for r in labels.collect()} == {i: i // 6 * 6 for i in range(len(texts))}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 60, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 19).alias("text"))
+    with Scratch(spark) as scratch:
+        rows = scratch.store(texts.mapInArrow(sizes, "n long, bytes long")).collect()
+    assert sum(r.n for r in rows) == 60
+    assert max(r.bytes for r in rows) < 6 << 20
+    assert spark.conf.get(setting) == before
