@@ -116,6 +116,12 @@ def test_transfer_components_match_brute_force(spark, sf001):
     assert got == {x: (root[x], sizes[root[x]]) for x in nodes}
 
 
+def _reads_only(df, table: str) -> bool:
+    """Whether a result comes from one stored table, so that nothing before it is done again."""
+    files = df.inputFiles()
+    return bool(files) and all(f"/{table}-" in f for f in files)
+
+
 def test_fraud_scores_cover_every_transaction(spark, sf001):
     scores = queries.fraud_outcome_classifier(spark, sf001)
     ids = FeedLayers.from_folder(spark, sf001).transactions.select("transaction_id").distinct()
@@ -125,6 +131,7 @@ def test_fraud_scores_cover_every_transaction(spark, sf001):
 
 def test_behaviour_clusters_cover_every_account(spark, sf001):
     clusters = queries.account_behaviour_clusters(spark, sf001)
+    assert _reads_only(clusters, "behaviour-features")
     accounts = FeedLayers.from_folder(spark, sf001).transactions.select("account_id").distinct()
     assert clusters.count() == accounts.count()
 
