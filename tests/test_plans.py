@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from txlens.operators import integrity, ledger_checks, quality
+from txlens.operators import fraud, integrity, ledger_checks, quality
 from txlens.operators.bronze import stamp_records
 from txlens.plans import queries
 from txlens.schemas import FEED_FIELDS
@@ -81,6 +81,12 @@ def test_history_pass_is_the_only_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_bursts_are_found_without_computing_every_mean(spark, sf001):
+    bursts = queries.small_amount_bursts(spark, sf001).filter(F.col("status") == fraud.BURST)
+    conditions = [line for line in _plan(bursts).splitlines() if "Filter" in line and "_exists" in line]
+    assert conditions and not [c for c in conditions if " / " in c or " % " in c]
+
+
 def test_feed_scan_prunes_columns(spark, sf001):
     df = queries.feed_negative_amounts(spark, sf001)
     plan = _plan(df)

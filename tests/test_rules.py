@@ -105,6 +105,22 @@ def test_burst_mean_and_frame(spark):
     assert [k for k, r in sorted(got.items()) if r.status == fraud.BURST] == ["T5"]
 
 
+def test_burst_mean_is_compared_as_rounded(spark):
+    t = tx_frame(spark, [(f"T{i}", "A", a, f"2023-01-01 {i:02d}:00:00") for i, a in enumerate(["6", "7", "7", None])])
+    status = lambda limit: {
+        r.transaction_id: (r.avg_amount, r.status)
+        for r in fraud.small_amount_bursts(t, fraud.BurstRule(min_count=3, max_avg=limit)).collect()
+    }
+    at_limit, over_it = status("6.666667"), status("6.666668")
+    assert at_limit["T2"] == at_limit["T3"] == (D("6.666667"), fraud.NORMAL)
+    assert over_it["T2"] == over_it["T3"] == (D("6.666667"), fraud.BURST)
+
+
+def test_burst_without_any_amount_is_normal(spark):
+    got = _bursts(spark, [(f"T{i}", "A", None, f"2023-01-01 {i:02d}:00:00") for i in range(5)])
+    assert {(r.avg_amount, r.status) for r in got.values()} == {(None, fraud.NORMAL)}
+
+
 def test_short_interval_gaps_and_counts(spark):
     t = tx_frame(spark, [("T1", "A", "1", "2023-01-01 10:00:00"), ("T2", "A", "1", "2023-01-01 10:59:59"),
                          ("T3", "A", "1", "2023-01-01 11:59:59"), ("T4", "A", "1", "2023-01-01 12:00:29")])

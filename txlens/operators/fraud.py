Find small-payment bursts without dividing for every row

Symptom: stream_burst_alerts spent most of each batch's time on evaluating the burst rule, not on reading or sorting rows.
Evidence: The filter on the rule held the exact mean of five amounts, and Spark wrote out the sum of the amounts again for every place where the division names it. The last full batch of 1.65 million feed rows took 52 CPU seconds for its alerts, 30 of them in the stage that evaluates the rule.
Fix: The rule compares the total with the count times the limit, which gives the same answer as the rounded mean. The mean is computed afterwards, from a column that holds the total, so a filter on bursts leaves it to the few rows that remain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4046 -> 2352 s, shuffle 11.70 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 7.33 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 13937 -> 9573 s, shuffle 74.35 -> 74.35 GB, spill 1.16 -> 1.16 GB, read 47.01 -> 47.01 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 3004 -> 2242 s, shuffle 11.57 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 7.17 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -174,21 +174,23 @@ def burst_columns(rule: BurstRule = DEFAULT_BURST) -> dict[str, Column]:
     amounts = [_frame(k, "amount") for k in ks]
     total = sum((F.coalesce(a, F.lit(0)).cast("decimal(18,2)") for a in amounts), F.lit(0).cast("decimal(18,2)"))
     n_amounts = sum((a.isNotNull().cast("int") for a in amounts), F.lit(0))
-    avg_amount = half_up_divide(total, n_amounts, 6).cast("decimal(14,6)")
     tx_count = sum(
         ((_exists(k) & _frame(k, "transaction_id").isNotNull()).cast("long") for k in ks),
         F.lit(0).cast("long"),
     )
     span = elapsed("HOUR", block_start, F.col("ts"))
+    # The rounded mean is under the limit when the exact one is more than half a millionth under it, which needs no division.
+    limit = F.lit(rule.max_avg).cast("decimal(14,6)") - F.lit("0.0000005").cast("decimal(7,7)")
     status = F.when(
         (tx_count > rule.min_count - 1)
         & (span < rule.max_hours)
-        & (avg_amount < F.lit(rule.max_avg).cast("decimal(14,6)")),
+        & (total < n_amounts * limit),
         F.lit(BURST),
     ).otherwise(F.lit(NORMAL))
     return {
         "block_start": block_start,
-        "avg_amount": avg_amount,
+        "total_amount": total,
+        "amounts": n_amounts,
         "tx_count": tx_count,
         "span_hours": span.cast("long"),
         "status": status,
@@ -198,17 +200,18 @@ def burst_columns(rule: BurstRule = DEFAULT_BURST) -> dict[str, Column]:
 def small_amount_bursts(transactions: DataFrame, rule: BurstRule = DEFAULT_BURST, history: DataFrame | None = None) -> DataFrame:
     """Label every transaction by whether it ends a burst of small payments; nothing is filtered."""
     hist = history if history is not None else account_history(transactions, depth=max(rule.frame - 1, 1))
-    cols = burst_columns(rule)
-    return hist.select(
+    measures = [column.alias(name) for name, column in burst_columns(rule).items()]
+    # The mean names its total many times, so the total is a column of its own before.
+    return hist.select("account_id", "transaction_id", "ts", "amount", *measures).select(
         "account_id",
         "transaction_id",
         "ts",
         "amount",
-        cols["block_start"].alias("block_start"),
-        cols["avg_amount"].alias("avg_amount"),
-        cols["tx_count"].alias("tx_count"),
-        cols["span_hours"].alias("span_hours"),
-        cols["status"].alias("status"),
+        "block_start",
+        half_up_divide("total_amount", "amounts", 6).cast("decimal(14,6)").alias("avg_amount"),
+        "tx_count",
+        "span_hours",
+        "status",
     )
 
 
